@@ -54,10 +54,13 @@ def count_invalid_utf8_bytes(raw: Column) -> Column:
     """Number of bytes in ``raw`` that are not part of a well-formed UTF-8 sequence."""
     latin = F.decode(raw, "ISO-8859-1")
     marked = F.regexp_replace(latin, INVALID_UTF8_BYTE, "$1\u0000")
-    n = F.length(marked) - F.length(F.regexp_replace(marked, "[^\u0000]", ""))
+
+    def nuls(c: Column) -> Column:
+        return F.length(F.regexp_replace(c, "[^\u0000]", ""))
+
     # NUL bytes already in the input are not counted as replacements.
-    n_orig = F.length(latin) - F.length(F.regexp_replace(latin, "[^\u0000]", ""))
-    return F.when(F.is_valid_utf8(raw.cast("string")), F.lit(0)).otherwise(n - n_orig).cast("long")
+    n = nuls(marked) - nuls(latin)
+    return F.when(F.is_valid_utf8(raw.cast("string")), F.lit(0)).otherwise(n).cast("long")
 
 
 def utf8_bytes(c: Column) -> Column:
