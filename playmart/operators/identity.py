@@ -28,7 +28,8 @@ def assign_identity(
     """Add ``name`` = seed + rank of the row in (bucket, *order_by).
 
     ``bucket`` must be monotone with the order and ``block`` monotone with
-    ``bucket``; ``order_by`` must break every tie for the ids to be stable.
+    ``bucket``, both never NULL; ``order_by`` must break every tie for the ids
+    to be stable.
     """
     keyed = df.withColumn("_id_bucket", bucket).withColumn("_id_block", block)
     counts = keyed.groupBy("_id_block", "_id_bucket").agg(F.count(F.lit(1)).alias("_id_n"))
@@ -47,11 +48,13 @@ def assign_identity(
         ).alias("_id_off"),
     )
     # One row per block (a day): adaptive execution broadcasts it from its measured size.
-    offsets = bucket_off.join(
-        block_off,
-        bucket_off["_id_block"].eqNullSafe(block_off["_id_block"]),
-    ).select(bucket_off["_id_bucket"], (F.col("_id_boff") + F.col("_id_off")).alias("_id_base"))
-    joined = keyed.join(offsets, keyed["_id_bucket"].eqNullSafe(offsets["_id_bucket"])).drop(offsets["_id_bucket"])
+    offsets = bucket_off.join(block_off, "_id_block").select(
+        "_id_bucket", (F.col("_id_boff") + F.col("_id_off")).alias("_id_base")
+    )
+    # Offsets are the build side of a hash join on the bucket; the rows keep the
+    # bucket partitioning the window below needs, and are never broadcast.
+    offsets = offsets.hint("shuffle_hash")
+    joined = keyed.join(offsets, "_id_bucket")
     w = Window.partitionBy("_id_bucket").orderBy(*order_by)
     seed_col = seed if isinstance(seed, Column) else F.lit(seed)
     ids = (seed_col + F.col("_id_base") + F.row_number().over(w) - F.lit(1)).cast("long")

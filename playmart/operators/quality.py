@@ -63,27 +63,36 @@ def coerce_and_check(df: DataFrame, spec: TableSpec, keep: list[str]) -> DataFra
 
     ``df`` holds ``keep`` columns plus one raw column per spec column (by name);
     a spec column missing from ``df`` is NULL. The identity column is skipped.
+    Cleaning, casting and checking are three projections over named columns,
+    so every value is computed once per row inside generated code.
     """
     schema = {f.name: f.dataType for f in df.schema.fields}
-    typed, checks = [], []
+    cols = [c for c in spec.columns if c.name != spec.identity]
     required = set(spec.required)
-    for col in spec.columns:
-        if col.name == spec.identity:
-            continue
-        raw_type = schema.get(col.name, T.NullType())
-        raw = F.col(f"`{col.name}`") if col.name in schema else F.lit(None)
-        clean = clean_value(raw, raw_type)
-        value = typed_value(clean, raw_type, col.dtype)
-        typed.append(value.alias(col.name))
-        if col.name in required:
-            checks.append(F.when(clean.isNull(), _violation(col.name, "not_null", clean)))
-        if not isinstance(col.dtype, T.StringType):
-            checks.append(F.when(clean.isNotNull() & value.isNull(), _violation(col.name, "type", clean)))
-        if col.max_bytes:
+    cleaned = df.select(
+        *[F.col(k) for k in keep],
+        *[
+            (clean_value(F.col(f"`{c.name}`"), schema[c.name]) if c.name in schema else F.lit(None)).alias(f"_c_{c.name}")
+            for c in cols
+        ],
+    )
+    typed = cleaned.select(
+        *[F.col(k) for k in keep],
+        *[F.col(f"_c_{c.name}") for c in cols],
+        *[typed_value(F.col(f"_c_{c.name}"), schema.get(c.name, T.NullType()), c.dtype).alias(c.name) for c in cols],
+    )
+    checks = []
+    for c in cols:
+        clean, value = F.col(f"_c_{c.name}"), F.col(f"`{c.name}`")
+        if c.name in required:
+            checks.append(F.when(clean.isNull(), _violation(c.name, "not_null", clean)))
+        if not isinstance(c.dtype, T.StringType):
+            checks.append(F.when(clean.isNotNull() & value.isNull(), _violation(c.name, "type", clean)))
+        if c.max_bytes:
             nb = F.octet_length(value)
-            checks.append(F.when(nb > F.lit(col.max_bytes), _violation(col.name, "max_bytes", value, nb, col.max_bytes)))
-    violations = F.filter(F.array(*checks), lambda v: v.isNotNull()).cast(f"array<{VIOLATION}>")
-    return df.select(*[F.col(k) for k in keep], *typed, violations.alias("violations"))
+            checks.append(F.when(nb > F.lit(c.max_bytes), _violation(c.name, "max_bytes", value, nb, c.max_bytes)))
+    violations = F.array_compact(F.array(*checks)).cast(f"array<{VIOLATION}>")
+    return typed.select(*[F.col(k) for k in keep], *[F.col(f"`{c.name}`") for c in cols], violations.alias("violations"))
 
 
 def passed(checked: DataFrame) -> DataFrame:

@@ -40,3 +40,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback
+
+
+# SQL settings the jobs rely on. Constraint propagation is switched off
+# because the load's typing and validation projections alias many non-trivial
+# expressions; inferring constraints across them makes optimization time grow
+# combinatorially, while the inferred filters add nothing to these plans.
+TUNING = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Apply the SQL settings the jobs are planned for (results do not depend on them)."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)

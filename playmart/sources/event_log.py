@@ -68,8 +68,12 @@ def mapping_names(maps: DataFrame) -> DataFrame:
 
 
 def distinct_lines(events: DataFrame) -> DataFrame:
-    """One row per (log_file, line_no): repeated deliveries of a line are exact copies."""
-    return events.dropDuplicates(LINE_KEY)
+    """One row per (log_file, line_no).
+
+    Repeated deliveries of a line are exact copies, so a row-level ``distinct``
+    (a hash aggregate on the row, combined map-side) gives one row per line.
+    """
+    return events.distinct()
 
 
 def mapped_value(events: DataFrame, path: str) -> Column:

@@ -26,6 +26,11 @@ class SourceTables:
     spark: SparkSession
     root: str
 
+    def __post_init__(self):
+        from playmart.session import tune_session
+
+        tune_session(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 

@@ -28,8 +28,8 @@ SONG_KEYS = [
 
 
 def distinct_files(song_files: DataFrame) -> DataFrame:
-    """One row per path: a path listed twice holds the same body."""
-    return song_files.dropDuplicates(["path"])
+    """One row per path: a path listed twice holds the same body, so rows are exact copies."""
+    return song_files.distinct()
 
 
 def under_prefix(path: Column, prefix: str) -> Column:
