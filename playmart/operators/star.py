@@ -29,7 +29,7 @@ def _split(rows: DataFrame, spec) -> Split:
     return Split(kept, rejected)
 
 
-def play_columns(plays: DataFrame) -> DataFrame:
+def play_columns(plays: DataFrame, extra: list[str] = ()) -> DataFrame:
     """The fact's columns taken from a play, plus the song and artist text used to match."""
     return plays.select(
         epoch_ms_to_timestamp(F.col("ts")).alias("start_time"),
@@ -40,6 +40,7 @@ def play_columns(plays: DataFrame) -> DataFrame:
         F.col("userId").alias("user_id"),
         F.col("song"),
         F.col("artist"),
+        *extra,
     )
 
 
@@ -65,12 +66,16 @@ def match_songs(plays: DataFrame, songs: DataFrame, match_artist: bool = False)
     return joined.unionByName(unmatched)
 
 
-def songplay_tuples(plays: DataFrame, songs: DataFrame, match_artist: bool = False) -> DataFrame:
-    """Distinct fact tuples (eight data columns, NULLs equal), before NOT NULL checks and ids."""
+def songplay_tuples(plays: DataFrame, songs: DataFrame, match_artist: bool = False, batch_col: str | None = None) -> DataFrame:
+    """Distinct fact tuples (eight data columns, NULLs equal), before NOT NULL checks and ids.
+
+    ``batch_col``, when given, is carried along and is part of the distinct key.
+    """
     keys = ["title", "artist_name"] if match_artist else ["title"]
     song_side = songs.select(*keys, "artist_id", "song_id").distinct()
-    matched = match_songs(play_columns(plays), song_side, match_artist)
-    return matched.select(*SONGPLAY_ORDER).distinct()
+    extra = [batch_col] if batch_col else []
+    matched = match_songs(play_columns(plays, extra), song_side, match_artist)
+    return matched.select(*SONGPLAY_ORDER, *extra).distinct()
 
 
 def with_songplay_ids(tuples: DataFrame, seed=0) -> DataFrame:

@@ -59,3 +59,15 @@ def tune_session(spark: SparkSession) -> None:
     for key, value in TUNING.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet below the shared folder and return it read back.
+
+    Cuts the lineage (a lost executor recomputes from these files, not from
+    the sources) and gives later steps exact sizes to plan with.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
