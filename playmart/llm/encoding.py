@@ -1,48 +1,105 @@
 """Fast token ids from a ``tokenizers`` vocabulary file.
 
-Words repeat, so the ids of each chunk (a run of characters together with the
-spaces before it) are looked up in the library once and then remembered. No
-vocabulary used here joins characters across the end of such a chunk, so the
-ids of a text are those of its chunks in a row. Texts with other white space
-than blanks and line feeds go to the library whole.
+Words repeat, so the ids of each word are worked out once and then remembered.
+No vocabulary used here joins characters across a blank that follows another
+character, so the ids of a text are those of its words in a row, each with the
+blank before it. Texts with runs of white space are cut before each run, and
+those with rarer white space go to the library whole.
+
+A new word is split by the vocabulary's own pattern, and the library's merge
+model encodes the matches in bulk, without tracking where each character of the
+text went, which takes most of the time of the library's full path.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
+from array import array
 from functools import lru_cache
 
-import numpy as np
+import regex
 
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
+OTHER_SPACE = re.compile(r"[^\S \n]|\0")
+# Latin letters, which every pattern keeps together.
+PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+# Marks a key that has no blank before it.
+BARE = "\0"
+# What a byte-level pre-tokeniser without a pattern of its own splits by.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_letters() -> dict[int, str]:
+    """The visible character that stands for each byte in a byte-level vocabulary: printable ones for themselves."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [x for x in range(256) if x not in own]
+    return {x: chr(x) for x in own} | {x: chr(256 + i) for i, x in enumerate(rest)}
 
 
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``most`` chunks."""
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = True
+        self.model = Tokenizer(self.whole.model)
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        # The pattern is that of a Split step, if there is one; a normaliser means lower case and composed letters.
+        steps = parts["pre_tokenizer"].get("pretokenizers", [])
+        patterns = [x["pattern"]["Regex"] for x in steps if x["type"] == "Split"]
+        self.pattern = regex.compile(patterns[0] if patterns else BYTE_LEVEL)
+        self.folds = parts["normalizer"] is not None
+        self.letters = byte_letters()
         self.known: dict[str, bytes] = {}
         self.most = most
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _keys(self, text: str) -> list[str]:
+        if OTHER_SPACE.search(text):
+            return [BARE + text]
+        if self.folds:
+            return text.split()
+        if "  " in text:
+            return [BARE + x for x in CHUNK.findall(text)]
+        keys = text.split(" ")
+        keys[0] = BARE + keys[0]
+        return keys
+
+    def _matches(self, key: str) -> list[str]:
+        """What the pattern makes of a key, in the letters of the vocabulary."""
+        text = key[1:] if key[:1] == BARE else key if self.folds else " " + key
+        if self.folds:
+            text = unicodedata.normalize("NFC", text).lower()
+        return [text] if PLAIN.fullmatch(text) else self.pattern.findall(text)
+
+    def _look_up(self, keys: list[str]) -> None:
+        matches = [self._matches(x) for x in keys]
+        new = list(set().union(*matches))
+        letters = [x.encode().decode("latin-1").translate(self.letters) for x in new]
+        found = self.model.encode_batch_fast(letters, add_special_tokens=False)
+        ids = {x: array("I", y.ids).tobytes() for x, y in zip(new, found)}
+        self.known.update((key, b"".join(map(ids.__getitem__, x))) for key, x in zip(keys, matches))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        cut = [[text or ""] if text and OTHER_SPACE.search(text) else CHUNK.findall(text or "") for text in texts]
+        cut = [self._keys(text or "") for text in texts]
         if len(self.known) > self.most:
             self.known.clear()
-        new = [x for x in set().union(*cut) if x not in self.known]
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            self.known.update(zip(part, self._look_up(part)))
+        new = set().union(*cut).difference(self.known)
+        # The library lower-cases letter by letter; for a capital sigma or dotted I that differs from Python.
+        odd = {x for x in new if "Σ" in x or "İ" in x or x[:1] == BARE and OTHER_SPACE.search(x, 1)}
+        self.known.update((x, self._whole(x.removeprefix(BARE) if x[:1] == BARE or self.folds else " " + x)) for x in odd)
+        new = list(new - odd)
+        for at in range(0, len(new), 50_000):
+            self._look_up(new[at : at + 50_000])
         return [b"".join(map(self.known.__getitem__, x)) for x in cut]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import exact_dedup, packing, token_files
+from playmart.llm import byte_bpe, exact_dedup, packing, sharding, token_files
 from playmart.session import new_run_dir
 
 
@@ -35,3 +35,22 @@ def token_archive(spark: SparkSession, source: str) -> DataFrame:
     """Write all documents as token files, read them back and report each document's place, length and checksum."""
     index = token_files.write_token_files(documents(spark, source), new_run_dir(spark, "token-files"))
     return token_files.read_token_files(index).withColumnRenamed("id", "doc_id").drop("ids")
+
+
+def byte_bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Encode all documents and decode the ids again, with the checksums of both."""
+    return byte_bpe.decode_documents(byte_bpe.encode_documents(documents(spark, source))).withColumnRenamed("id", "doc_id")
+
+
+def balanced_shards(spark: SparkSession, source: str, shards: int = 40) -> DataFrame:
+    """A shard for every document: nearly equal bytes in each, equal texts together."""
+    placed = sharding.shard_documents(spark, documents(spark, source), shards)
+    return placed.select(
+        F.col("id").alias("doc_id"),
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
