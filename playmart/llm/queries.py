@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import byte_bpe, exact_dedup, packing, sharding, token_files
+from playmart.llm import byte_bpe, exact_dedup, language_id, packing, sharding, token_files, warc
 from playmart.session import new_run_dir
 
 
@@ -54,3 +54,19 @@ def balanced_shards(spark: SparkSession, source: str, shards: int = 40) -> DataF
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def archived_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Write all pages to WARC archives and read every record back through the index."""
+    pages = spark.read.parquet(f"{source}/pages.parquet")
+    index = warc.write_archives(pages, new_run_dir(spark, "warc"))
+    return warc.read_records(index).withColumnRenamed("id", "page_id").drop("payload")
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document, by models trained on three quarters of the labelled ones."""
+    docs = documents(spark, source)
+    held_out = F.crc32(docs["doc_id"].cast("string").cast("binary")) % 4 == 2
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 2
+    return found.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
