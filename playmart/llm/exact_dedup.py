@@ -29,6 +29,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Many small stores would otherwise each reserve megabytes of disk in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 
@@ -88,17 +90,12 @@ def find_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
     digest: Callable[[Column], Column] = sha256,
-    run_dir: str | None = None,
 ) -> DataFrame:
-    """One row per document: id, file, row, digest, keep_id, group_size and kept.
-
-    ``run_dir`` holds the announced rows and the state; give the folder of an
-    earlier run to go on from its state, or none for a fresh one.
-    """
-    run_dir = run_dir or new_run_dir(spark, "exact-dedup")
+    """One row per document: id, file, row, digest, keep_id, group_size and kept."""
+    run_dir = new_run_dir(spark, "exact-dedup")
     arrivals, state = f"{run_dir}/arrivals", f"{run_dir}/state"
     rows = located(docs, id_col, text_col, digest)
-    rows.select(F.col("id").cast("long").alias("id"), "file", "row", "digest").write.mode("append").parquet(arrivals)
+    rows.select(F.col("id").cast("long").alias("id"), "file", "row", "digest").write.parquet(arrivals)
     announce(spark, arrivals, state)
 
     hits = known_digests(spark, state).where("n > 1").select("digest")
@@ -113,11 +110,11 @@ def find_copies(
         )
         .withColumn("digest", digest(F.col("text")))
     )
-    stored = f"{run_dir}/groups-{spark.sparkContext.applicationId}"
+    stored = f"{run_dir}/groups"
     shared = groups.groupBy("digest").agg(
         F.count(F.lit(1)).alias("texts"), F.max(F.struct("keeper", "n")).alias("group")
     )
-    shared.write.mode("overwrite").parquet(stored)
+    shared.write.parquet(stored)
     shared = spark.read.parquet(stored)
     announced = spark.read.parquet(arrivals)
     whole = announced.join(shared.where("texts = 1").select("digest", "group"), "digest", "left")

@@ -166,19 +166,21 @@ def train_models(texts: dict[str, list[str]], order: int = 4, discount: float =
     return models
 
 
-def _interpolate(models: LanguageModels, texts: dict[str, list[str]]) -> None:
+def _interpolate(models: LanguageModels, texts: dict[str, list[str]], words_at_once: int = 20_000) -> None:
     """Turn each n-gram's direct probability into the log of its sum with the weighted lower order."""
-    words = pc.unique(letter_words(pa.array([x for part in texts.values() for x in part], pa.string()))[0])
-    points, word = characters(words)
-    log_p = np.full((len(points), len(models.languages)), models.unseen)
-    for order, ((keys, values), (outer, weights)) in enumerate(zip(models.grams, models.contexts), 1):
-        hashes, context, ends = gram_hashes(points, word, order)
-        lower = log_p[ends] + weights[np.searchsorted(outer, context)]
-        at = np.searchsorted(keys, hashes)
-        direct = values[at]
-        now = np.where(np.isnan(direct), lower, np.log(np.nan_to_num(direct) + np.exp(lower)))
-        log_p[ends] = now
-        values[at] = np.where(np.isnan(direct), np.nan, now)
+    seen = pc.unique(letter_words(pa.array([x for part in texts.values() for x in part], pa.string()))[0])
+    final = [values.copy() for _, values in models.grams]
+    for first in range(0, len(seen), words_at_once):
+        points, word = characters(seen[first : first + words_at_once])
+        log_p = np.full((len(points), len(models.languages)), models.unseen)
+        for order, ((keys, values), (outer, weights)) in enumerate(zip(models.grams, models.contexts), 1):
+            hashes, context, ends = gram_hashes(points, word, order)
+            lower = log_p[ends] + weights[np.searchsorted(outer, context)]
+            at = np.searchsorted(keys, hashes)
+            direct = values[at]
+            log_p[ends] = np.where(np.isnan(direct), lower, np.log(np.nan_to_num(direct) + np.exp(lower)))
+            final[order - 1][at] = np.where(np.isnan(direct), np.nan, log_p[ends])
+    models.grams = [(keys, values) for (keys, _), values in zip(models.grams, final)]
 
 
 def fit(

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import byte_bpe, exact_dedup, language_id, packing, sharding, token_files, warc
+from playmart.llm import (
+    byte_bpe,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    packing,
+    quality_rules,
+    secret_scan,
+    sharding,
+    token_files,
+    warc,
+)
 from playmart.session import new_run_dir
 
 
@@ -70,3 +81,20 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
     held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 2
     return found.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and whether it is the one that stays."""
+    return near_dedup.near_duplicates(spark, documents(spark, source)).withColumnRenamed("id", "doc_id")
+
+
+def leaked_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Every candidate for a secret in the documents, with the probability that it is one."""
+    return secret_scan.find_secrets(spark, documents(spark, source)).withColumnsRenamed({"id": "doc_id", "path": "source"})
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    docs = documents(spark, source)
+    field = quality_rules.fit(docs, spark.read.parquet(f"{source}/labels.parquet"))
+    return quality_rules.judge(docs, field).withColumnRenamed("id", "doc_id")

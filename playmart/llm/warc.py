@@ -9,7 +9,8 @@ Of pages with equal content the one with the smallest identifier becomes a
 response record; the others become revisit records that refer to it and repeat
 only the HTTP header, which states the full content's length. A missing page
 counts as empty. A missing URL leaves the target out of the record. Rows that
-share both identifier and content are all responses. Only the identifier, URL and content columns are used.
+share both identifier and content are all responses. Only the identifier, URL
+and content columns are used.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrow import slices
@@ -139,7 +140,7 @@ def ranges(rows: list[dict], gap: int, most: int) -> Iterator[list[dict]]:
         yield run
 
 
-def read_records(selected: DataFrame, gap: int = 64 << 10, most: int = 4 << 20, block: int = 64 << 20) -> DataFrame:
+def read_records(selected: DataFrame, gap: int = 64 << 10, most: int = 4 << 20, block: int = 16 << 20) -> DataFrame:
     """The records that rows of the index name: id, url, payload_bytes, payload_digest, record_type, refers_to and payload.
 
     Ranges less than ``gap`` bytes apart are read together, up to ``most`` bytes
@@ -168,5 +169,8 @@ def read_records(selected: DataFrame, gap: int = 64 << 10, most: int = 4 << 20,
             file.close()
 
     stretch = F.floor(F.col("offset") / block)
-    places = selected.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    # The index is small and the records are not, so the number of tasks follows their bytes.
+    size = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = max(selected.sparkSession.sparkContext.defaultParallelism, -(-size // block))
+    places = selected.select("file", "offset", "length").repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, schema)
