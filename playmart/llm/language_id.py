@@ -245,3 +245,16 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
 
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     return rows.mapInArrow(run, "id long, lang string, score double, rejected boolean")
+
+
+def keep_identified(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that are rejected; all columns stay."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(models), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not shared.value.languages:
+            return
+        for batch in slices(batches, text_col):
+            yield batch.filter(pa.array(~shared.value.classify(batch.column(at))[2]))
+
+    return docs.mapInArrow(run, docs.schema)

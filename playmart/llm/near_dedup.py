@@ -1,15 +1,15 @@
 """Near-duplicate detection with b-bit MinHash signatures.
 
-A document's set holds its distinct shingles of five words. Signatures of 128
-minima are cut into bands; documents that agree in a band are candidates. Of each
-minimum only four bits are kept and packed. The share of equal groups of bits,
+A document's set holds its distinct shingles of five words. A signature has 256
+minima. Half of them are cut into bands; documents that agree in a band are
+candidates. Of every minimum only four bits are kept and packed. The share of equal groups of bits,
 corrected for chance agreement, estimates a pair's similarity and drops hopeless
 candidates before the full sets of the others are compared.
 
 Documents with equal sets are one node. Within a band's bucket every node is
 compared with one hub first, a different one in each band. That links large
 groups without forming their pairs. Afterwards only nodes that share a bucket but
-not yet a component are compared pair by pair, so no link between components is
+not yet a component are compared pair by pair, in blocks, so no link between components is
 lost: two documents end in one component exactly if a chain of candidate pairs at
 the threshold connects them. At the threshold itself a pair is a candidate with
 probability 1 - 5e-6, and above it nearly always.
@@ -23,6 +23,7 @@ by themselves. Only the identifier and text columns are used.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,10 +38,14 @@ from playmart.session import new_run_dir
 
 WIDTH = 5
 BANDS, ROWS = 32, 4
-HASHES = BANDS * ROWS
+HASHES = 2 * BANDS * ROWS
 BITS = 4
-# Five standard deviations of the estimate below the threshold, for 128 groups of four bits.
-ESTIMATE_MARGIN = 0.2
+GROUPS = 64 // BITS
+# The lowest bit of each group in a word.
+ONES = sum(1 << (BITS * k) for k in range(GROUPS))
+# Five standard deviations of the estimate below the threshold, for 256 groups of four bits.
+ESTIMATE_MARGIN = 0.145
+BLOCK = 512
 MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -79,13 +84,12 @@ def signatures(sets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     minima = mix(minima)
     keys = np.zeros((len(minima), BANDS), np.uint64)
     for row in range(ROWS):
-        keys = mix(keys + minima[:, row::ROWS])
+        keys = mix(keys + minima[:, row : BANDS * ROWS : ROWS])
     keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
     low = minima & np.uint64(2**BITS - 1)
-    each = 64 // BITS
-    packed = np.zeros((len(minima), HASHES // each), np.uint64)
-    for k in range(each):
-        packed |= low[:, k::each] << np.uint64(BITS * k)
+    packed = np.zeros((len(minima), HASHES // GROUPS), np.uint64)
+    for k in range(GROUPS):
+        packed |= low[:, k::GROUPS] << np.uint64(BITS * k)
     return keys.view(np.int64), packed.view(np.int64)
 
 
@@ -118,13 +122,11 @@ def signed(docs: DataFrame) -> DataFrame:
 
 def estimated_similarity(a: str, b: str) -> Column:
     """Similarity from two arrays of packed bits: the share of equal groups, less what chance makes equal."""
-    ones = sum(1 << (BITS * k) for k in range(64 // BITS))
-
     def differing(x: Column) -> Column:
         either = x
         for k in range(1, BITS):
             either = either.bitwiseOR(F.shiftrightunsigned(x, k))
-        return F.bit_count(either.bitwiseAND(F.lit(ones)))
+        return F.bit_count(either.bitwiseAND(F.lit(ONES)))
 
     words = HASHES * BITS // 64
     different = sum((differing(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(words)), F.lit(0))
@@ -132,6 +134,58 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (1 - different / HASHES - chance) / (1 - chance)
 
 
+def similar_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes in one bucket but different components whose signatures allow a link.
+
+    ``rows`` has bucket, node, component, n and bits. A bucket is dealt out in
+    blocks; a task compares two blocks at a time and returns the promising pairs only.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK)
+    counted = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"))
+    dealt = rows.join(counted, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = dealt.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "component", "n", "bits")
+    key = ["bucket", "i", "j"]
+
+    def compare(part: pa.Table) -> Iterator[tuple[str, str]]:
+        """Promising pairs of one pair of blocks."""
+        bits = np.array(part["bits"].to_pylist(), np.int64).view(np.uint64)
+        n, block = part["n"].to_numpy(), part["block"].to_numpy()
+        node, component = part["node"].to_pylist(), part["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        across = part["i"][0].as_py() != part["j"][0].as_py()
+        for x in range(len(n) - 1):
+            rest = slice(x + 1, None)
+            may = (component[rest] != component[x]) & (100 * np.minimum(n[rest], n[x]) >= percent * np.maximum(n[rest], n[x]))
+            if across:
+                may &= block[rest] != block[x]
+            at = np.flatnonzero(may) + x + 1
+            either = bits[at] ^ bits[x]
+            either |= either >> np.uint64(2)
+            either |= either >> np.uint64(1)
+            different = np.bitwise_count(either & np.uint64(ONES)).sum(axis=1)
+            share = (1 - different / HASHES - 1 / 2**BITS) / (1 - 1 / 2**BITS)
+            for y in at[share >= percent / 100 - ESTIMATE_MARGIN]:
+                yield min(node[x], node[y]), max(node[x], node[y])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held = pa.concat_tables([held, pa.Table.from_batches([batch])]) if held is not None else pa.Table.from_batches([batch])
+            if held is None or not held.num_rows:
+                continue
+            columns = [held[x].to_numpy() for x in key]
+            edges = np.flatnonzero(np.any([x[1:] != x[:-1] for x in columns], axis=0)) + 1
+            # The last group may go on in the next batch.
+            starts = [0, *edges, *([held.num_rows] if batch is None else [])]
+            found = {pair for first, last in zip(starts, starts[1:]) for pair in compare(held.slice(first, last - first))}
+            held = held.slice(starts[-1])
+            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.string()), "b": pa.array([b for _, b in found], pa.string())})
+
+    dealt = dealt.repartition(*key).sortWithinPartitions(*key)
+    return dealt.mapInArrow(run, "a string, b string").distinct()
+
+
 def linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets have the similarity; ``texts`` has one text for each node."""
 
@@ -231,10 +285,8 @@ def near_duplicates(
     # Buckets that still hold several components: compare across components only.
     labelled = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     open_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = stored(labelled.join(stored(open_buckets.select("bucket")), "bucket"))
-    across = rest.alias("x").join(rest.alias("y"), "bucket").where("x.component <> y.component and x.node < y.node")
-    across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(to_hub, ["a", "b"], "left_anti")
-    across = stored(hopeful(across))
+    rest = labelled.join(stored(open_buckets.select("bucket")), "bucket").join(signature, "node")
+    across = stored(similar_in_blocks(rest, percent).join(to_hub, ["a", "b"], "left_anti"))
     if not across.isEmpty():
         more = stored(linked(across, with_text(across), percent))
         if not more.isEmpty():
