@@ -7,8 +7,9 @@ corrected for chance agreement, estimates a pair's similarity and drops hopeless
 candidates before the full sets of the others are compared.
 
 Documents with equal sets are one node. Within a band's bucket every node is
-compared with one hub first, a different one in each band. That links large
-groups without forming their pairs. Afterwards only nodes that share a bucket but
+compared with two hubs first: one drawn anew in each band, and the one that
+shares buckets with the most nodes, which is the text that many others were
+copied from. That links large groups without forming their pairs. Afterwards only nodes that share a bucket but
 not yet a component are compared pair by pair, in blocks, so no link between components is
 lost: two documents end in one component exactly if a chain of candidate pairs at
 the threshold connects them. At the threshold itself a pair is a candidate with
@@ -254,8 +255,11 @@ def near_duplicates(
     )
     in_bands = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     hubs = in_bands.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "band")).alias("hub"), F.count(F.lit(1)).alias("members"))
-    hubs = stored(hubs.where("members > 1").select("bucket", "hub"))
-    members = stored(in_bands.join(hubs, "bucket").select("bucket", "node", "hub"))
+    hubs = stored(hubs.where("members > 1"))
+    members = stored(in_bands.join(hubs, "bucket").select("bucket", "node", "hub", "members"))
+    shared = stored(members.groupBy("node").agg(F.sum("members").alias("shared")))
+    centres = members.join(shared, "node").groupBy("bucket").agg(F.max_by("node", F.struct("shared", "node")).alias("hub"))
+    centres = members.drop("hub").join(stored(centres), "bucket")
 
     signature = nodes.select("node", "n", "bits")
     lowest = percent / 100 - ESTIMATE_MARGIN
@@ -270,7 +274,8 @@ def near_duplicates(
     def ordered(one: str, other: str) -> list[Column]:
         return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
-    to_hub = stored(hopeful(members.where("node <> hub").select(*ordered("node", "hub")).distinct()))
+    to_either = members.select("node", "hub").union(centres.select("node", "hub"))
+    to_hub = stored(hopeful(to_either.where("node <> hub").select(*ordered("node", "hub")).distinct()))
     firsts = nodes.select("id", "node")
     texts = rows.join(firsts, "id").select("node", "text", "id")
 
