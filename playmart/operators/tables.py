@@ -92,13 +92,13 @@ class Warehouse:
         return {r["info_name"]: r["info_value"] for r in rows}
 
 
-def write_even_files(df: DataFrame, path: str, n: int) -> None:
+def write_even_files(df: DataFrame, path: str, n: int, id_col: str = "id") -> None:
     """Write exactly ``n`` Parquet files whose row counts differ by at most one.
 
-    Round-robin repartitioning deals rows to ``n`` partitions in turn, so sizes
-    are even whatever the key distribution.
+    ``id_col`` numbers the rows without gaps, so dealing them out by its
+    remainder is even whatever partitions the rows come in.
     """
-    df.repartition(n).write.mode("overwrite").parquet(path)
+    df.repartitionById(n, F.pmod(F.col(id_col), F.lit(n)).cast("int")).write.mode("overwrite").parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, keys: list[str]) -> None:
@@ -123,17 +123,6 @@ def write_bucketed(df: DataFrame, table: str, key: str, n: int, sort_keys: list[
     )
 
 
-def replicate_dimension(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a dimension for broadcast when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger dimension is returned
-    unchanged and is joined by shuffle (or broadcast later by adaptive execution
-    from its measured size).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def table_statistics(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     """Refresh column statistics and return num_nulls, min and max per column."""
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(f'`{c}`' for c in columns)}")

@@ -180,8 +180,8 @@ def late_file_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"),
     )
     day_end = F.to_timestamp_ntz(F.date_add(file_date(F.col("log_file")), 1).cast("string"))
-    secs = F.unix_seconds(F.to_timestamp(F.col("first_arrival"))) - F.unix_seconds(F.to_timestamp(day_end))
-    hours = F.floor(secs / 3600).cast("long")
+    # The values have no time zone, so neither has their difference.
+    hours = F.floor(F.timestamp_diff("SECOND", day_end, F.col("first_arrival")) / 3600).cast("long")
     out = per.withColumn("hours_late", hours)
     return out.where((F.col("n_arrivals") > 1) | (F.col("hours_late") >= 24))
 

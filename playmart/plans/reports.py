@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.time import calendar_parts
 from playmart.plans.base import Load
 
 
-def plays_by_day_report(songplays: DataFrame, time: DataFrame) -> DataFrame:
+def with_calendar(songplays: DataFrame) -> DataFrame:
+    """Fact rows with the columns of the time table, which follow from the start time alone."""
+    return songplays.select("*", *[part.alias(name) for name, part in calendar_parts(F.col("start_time")).items()])
+
+
+def plays_by_day_report(songplays: DataFrame) -> DataFrame:
     """Fact rows per calendar day (unmatched plays included), busiest first."""
-    joined = songplays.select("start_time").join(time.select("start_time", "day", "month", "year"), "start_time")
     return (
-        joined.groupBy("day", "month", "year")
+        with_calendar(songplays)
+        .groupBy("day", "month", "year")
         .agg(F.count(F.lit(1)).alias("count_song"))
         .orderBy(F.desc("count_song"), "year", "month", "day")
     )
@@ -34,22 +40,28 @@ def top_songs_report(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def play_details_report(songplays, users, songs, artists, time, n: int = 200) -> DataFrame:
-    """The full star join (repeated dimension keys multiply rows); ``n`` rows of it."""
+def play_details_report(songplays, users, songs, artists, n: int = 200) -> DataFrame:
+    """The full star join (repeated dimension keys multiply rows); any ``n`` rows of it.
+
+    Plays without a song or listener match nothing and leave before the joins,
+    so they never gather in one task. Every start time has its row in the time
+    table, so that join would change nothing.
+    """
+    keys = ["user_id", "song_id", "artist_id"]
     joined = (
-        songplays.select("songplay_id", "user_id", "song_id", "artist_id", "start_time")
+        songplays.select("songplay_id", *keys, "start_time")
+        .dropna(subset=keys)
         .join(users.select("user_id", "first_name", "last_name"), "user_id")
         .join(songs.select("song_id", "title"), "song_id")
         .join(artists.select("artist_id", "name"), "artist_id")
-        .join(time.select("start_time"), "start_time")
     )
     out = joined.select("songplay_id", "user_id", "last_name", "first_name", "start_time", "name", "title")
-    return out.orderBy(*[F.col(c).asc_nulls_first() for c in out.columns]).limit(n)
+    return out.limit(n)
 
 
 def plays_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     load = Load(spark, source_dir)
-    return plays_by_day_report(load.fact_tuples(), load.time.kept)
+    return plays_by_day_report(load.fact_tuples())
 
 
 def top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,11 +71,11 @@ def top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def play_details(spark: SparkSession, source_dir: str) -> DataFrame:
     load = Load(spark, source_dir)
-    return play_details_report(load.songplays.kept, load.users.kept, load.songs.kept, load.artists.kept, load.time.kept)
+    return play_details_report(load.songplays.kept, load.users.kept, load.songs.kept, load.artists.kept)
 
 
 def _fact_with_time(load: Load) -> DataFrame:
-    return load.fact_tuples().join(load.time.kept, "start_time")
+    return with_calendar(load.fact_tuples())
 
 
 def top_artists(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -138,10 +138,13 @@ def write_songplays_bucketed(spark: SparkSession, source_dir: str, n: int = FACT
     write_bucketed(fact, table, "user_id", n, ["user_id", "start_time", "song_id"])
     stored = spark.table(table)
     bucket = F.regexp_extract(F.input_file_name(), r"_(\d{5})(?:\.c\d+)?\.[^/]*$", 1).cast("int")
-    return stored.groupBy(bucket.alias("bucket")).agg(
+    filled = stored.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         (F.countDistinct("user_id") + F.max(F.col("user_id").isNull().cast("int"))).cast("long").alias("n_users"),
     )
+    # A bucket without users has no file, but is reported all the same.
+    every = spark.range(n).select(F.col("id").cast("int").alias("bucket"))
+    return every.join(filled, "bucket", "left").fillna(0, ["n_rows", "n_users"])
 
 
 def write_sorted_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,7 +49,6 @@ def read_field_mapping(maps: DataFrame, map_name: str) -> list[str]:
         maps.where(F.col("map_name") == F.lit(map_name))
         .select("position", "json_path")
         .distinct()
-        .limit(len(EVENT_TARGETS) + 1000)
         .collect()
     )
     rows = sorted(rows, key=lambda r: r["position"])

@@ -104,11 +104,11 @@ def test_blank_location_and_year_zero(golden):
 
 
 def test_reports(golden):
-    by_day = {(r.day, r.month, r.year): r.count_song for r in reports.plays_by_day_report(golden.fact_tuples(), golden.time.kept).collect()}
+    by_day = {(r.day, r.month, r.year): r.count_song for r in reports.plays_by_day_report(golden.fact_tuples()).collect()}
     assert by_day == {(31, 12, 2018): 3, (4, 11, 2018): 1, (1, 1, 2021): 1}
     top = {r.song_id: r.count_song for r in reports.top_songs_report(golden.fact_tuples(), golden.songs.kept).collect()}
     assert top == {"S3": 2, "S1": 1, "S2": 1}
-    details = reports.play_details_report(golden.songplays.kept, golden.users.kept, golden.songs.kept, golden.artists.kept, golden.time.kept)
+    details = reports.play_details_report(golden.songplays.kept, golden.users.kept, golden.songs.kept, golden.artists.kept)
     assert details.count() == 12
 
 
