@@ -227,7 +227,7 @@ def calibrate(models: LanguageModels, held: list[tuple[str, str]]) -> None:
     loss = [np.log(np.exp(-x * (cost - cost.min(axis=1)[:, None])).sum(axis=1)).mean() + x * (own - cost.min(axis=1)).mean() for x in factors]
     models.sharpness = float(factors[int(np.argmin(loss))])
     # Short texts vary most; the margin keeps clean ones that are stranger than any seen here.
-    models.highest = float(own.max() + 0.5 * (own.max() - np.median(own)) + 0.5)
+    models.highest = float(own.max() + (own.max() - np.median(own)) + 1.0)
 
 
 def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
