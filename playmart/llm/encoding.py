@@ -19,7 +19,10 @@ import re
 import unicodedata
 from array import array
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 import regex
 
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -75,32 +78,54 @@ class ChunkEncoder:
         return keys
 
     def _matches(self, key: str) -> list[str]:
-        """What the pattern makes of a key, in the letters of the vocabulary."""
+        """What the pattern makes of a key, each match as a key of its own."""
+        if key.isascii() and key.isalpha():
+            return [key.lower() if self.folds else key]
         text = key[1:] if key[:1] == BARE else key if self.folds else " " + key
         if self.folds:
             text = unicodedata.normalize("NFC", text).lower()
-        return [text] if PLAIN.fullmatch(text) else self.pattern.findall(text)
+        found = [text] if PLAIN.fullmatch(text) else self.pattern.findall(text)
+        return found if self.folds else [x[1:] if x[:1] == " " else BARE + x for x in found]
+
+    def _letters(self, match: str) -> str:
+        """A match in the letters of the vocabulary."""
+        if match.isascii() and match.isalpha():
+            return match if self.folds else self.letters[ord(" ")] + match
+        text = match if self.folds else match[1:] if match[:1] == BARE else " " + match
+        return text.encode().decode("latin-1").translate(self.letters)
 
     def _look_up(self, keys: list[str]) -> None:
         matches = [self._matches(x) for x in keys]
-        new = list(set().union(*matches))
-        letters = [x.encode().decode("latin-1").translate(self.letters) for x in new]
-        found = self.model.encode_batch_fast(letters, add_special_tokens=False)
-        ids = {x: array("I", y.ids).tobytes() for x, y in zip(new, found)}
-        self.known.update((key, b"".join(map(ids.__getitem__, x))) for key, x in zip(keys, matches))
+        new = list(set(chain.from_iterable(matches)).difference(self.known))
+        found = self.model.encode_batch_fast([self._letters(x) for x in new], add_special_tokens=False)
+        self.known.update((x, array("I", y.ids).tobytes()) for x, y in zip(new, found))
+        self.known.update((key, b"".join(map(self.known.__getitem__, x))) for key, x in zip(keys, matches) if x != [key])
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        cut = [self._keys(text or "") for text in texts]
+    def _learn(self, keys: list[str]) -> None:
+        """Remember the ids of all ``keys``."""
         if len(self.known) > self.most:
             self.known.clear()
-        new = set().union(*cut).difference(self.known)
+        new = set(keys).difference(self.known)
         # The library lower-cases letter by letter; for a capital sigma or dotted I that differs from Python.
         odd = {x for x in new if "Σ" in x or "İ" in x or x[:1] == BARE and OTHER_SPACE.search(x, 1)}
         self.known.update((x, self._whole(x.removeprefix(BARE) if x[:1] == BARE or self.folds else " " + x)) for x in odd)
         new = list(new - odd)
         for at in range(0, len(new), 50_000):
             self._look_up(new[at : at + 50_000])
-        return [b"".join(map(self.known.__getitem__, x)) for x in cut]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        cut = [self._keys(text or "") for text in texts]
+        coded = pa.array(list(chain.from_iterable(cut)), pa.large_string()).dictionary_encode()
+        keys = coded.dictionary.to_pylist()
+        self._learn(keys)
+        # Taking the ids of all keys in order lays those of each text side by side.
+        ids = pa.array(list(map(self.known.__getitem__, keys)), pa.large_binary()).take(coded.indices)
+        if not len(ids):
+            return [b""] * len(texts)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, cut)])].tolist()
+        data = memoryview(data or b"")
+        return [data[first:last].tobytes() for first, last in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
