@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.time import epoch_ms_to_timestamp
 from playmart.operators.identity import assign_identity
-from playmart.operators.quality import coerce_and_check, passed, rule_names
-from playmart.sources.event_log import LINE_KEY, apply_field_mapping, distinct_lines, read_field_mapping
+from playmart.operators.quality import coerce_and_check, failed, passed, rule_names
+from playmart.sources.event_log import LINE_KEY, apply_field_mapping, distinct_lines, mapped_value
 from playmart.sources.song_files import parse_lines, scan_song_files, SONG_KEYS, field_text
 from playmart.specs import EVENT_TARGETS, STAGING_EVENTS, STAGING_SONGS
 
@@ -21,19 +21,21 @@ SONG_LINE_KEY = ["path", "line_no"]
 DEFAULT_MAPPING = "log_paths"
 
 
-def check_events(listen_events: DataFrame, paths: list[str]) -> DataFrame:
-    """Distinct log lines, mapped and typed, each with its violations."""
-    mapped = apply_field_mapping(distinct_lines(listen_events), paths)
-    return coerce_and_check(mapped, STAGING_EVENTS, LINE_KEY)
+def check_events(listen_events: DataFrame, paths: list[str], repeats: bool = False) -> DataFrame:
+    """Log lines, mapped and typed, each with its violations and its content as JSON.
 
-
-def check_events_by_name(listen_events: DataFrame, maps: DataFrame, map_name: str = DEFAULT_MAPPING) -> DataFrame:
-    return check_events(listen_events, read_field_mapping(maps, map_name))
+    A line delivered twice counts once. ``repeats`` keeps such copies, which saves
+    the exchange of whole lines where the result is made distinct later anyway.
+    """
+    lines = listen_events if repeats else distinct_lines(listen_events)
+    fields = [F.col(f"`{c}`") for c in listen_events.columns if c not in LINE_KEY]
+    lines = lines.withColumn("content", F.to_json(F.struct(*fields)))
+    return coerce_and_check(apply_field_mapping(lines, paths, [*LINE_KEY, "content"]), STAGING_EVENTS, [*LINE_KEY, "content"])
 
 
 def admitted_events(checked_events: DataFrame) -> DataFrame:
     """Log lines that pass every staging rule, with their position (no id)."""
-    return passed(checked_events)
+    return passed(checked_events).drop("content")
 
 
 def with_event_ids(events: DataFrame, seed=0) -> DataFrame:
@@ -58,6 +60,12 @@ def plays(admitted: DataFrame) -> DataFrame:
     return admitted.where(F.col("page") == F.lit("NextSong"))
 
 
+def logged_plays(listen_events: DataFrame, paths: list[str]) -> DataFrame:
+    """The raw log lines of song plays. Cleaning never changes this page name, so the scan can filter by it."""
+    page = mapped_value(listen_events, paths[EVENT_TARGETS.index("page")])
+    return listen_events.where(page.cast("string") == F.lit("NextSong"))
+
+
 def with_start_time(df: DataFrame) -> DataFrame:
     return df.withColumn("start_time", epoch_ms_to_timestamp(F.col("ts")))
 
@@ -102,30 +110,25 @@ def staging_songs_rows(staged: DataFrame) -> DataFrame:
     return staged.select(*STAGING_SONGS.names)
 
 
-def quarantined_lines(checked_events: DataFrame, checked_songs: DataFrame) -> DataFrame:
-    """Every input line that failed validation, with its sorted rule names."""
-    ev = checked_events.where(F.size("violations") > 0).select(
-        F.lit("listen_events").alias("source"),
-        F.col("log_file").alias("file"),
-        F.col("line_no").cast("long").alias("line_no"),
-        rule_names(F.col("violations")).alias("rules"),
-    )
-    so = checked_songs.where(F.size("violations") > 0).select(
-        F.lit("song_files").alias("source"),
-        F.col("path").alias("file"),
+def quarantined_lines(checked: DataFrame, source: str) -> DataFrame:
+    """Every line of a source that failed validation, with its sorted rule names and its content."""
+    file, content = ("log_file", "content") if source == "listen_events" else ("path", "_line")
+    return failed(checked).select(
+        F.lit(source).alias("source"),
+        F.col(file).alias("file"),
         F.col("line_no").cast("long").alias("line_no"),
         rule_names(F.col("violations")).alias("rules"),
+        F.col(content).alias("content"),
     )
-    return ev.unionByName(so)
 
 
 __all__ = [
     "EVENT_TARGETS",
     "check_events",
-    "check_events_by_name",
     "admitted_events",
     "staging_events_rows",
     "plays",
+    "logged_plays",
     "with_start_time",
     "song_lines",
     "check_songs",

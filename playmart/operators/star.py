@@ -88,7 +88,12 @@ def with_songplay_ids(tuples: DataFrame, seed=0) -> DataFrame:
 
 def build_songplays(plays: DataFrame, songs: DataFrame, match_artist: bool = False, seed=0) -> Split:
     """The songplays fact: distinct plays at one-second precision joined to songs by title."""
-    split = _split(songplay_tuples(plays, songs, match_artist), SONGPLAYS)
+    return number_songplays(songplay_tuples(plays, songs, match_artist), seed)
+
+
+def number_songplays(tuples: DataFrame, seed=0) -> Split:
+    """The fact from its distinct tuples; ids go to the rows that are kept."""
+    split = _split(tuples, SONGPLAYS)
     return Split(with_songplay_ids(split.kept, seed), split.rejected)
 
 

@@ -4,6 +4,10 @@ Tables are Parquet catalog tables in one database whose location the caller
 chooses. The fact is bucketed by user and sorted inside each bucket, so
 per-user work and joins to users need no reshuffle; dimensions are stored
 sorted by key so Parquet min/max statistics skip row groups on range filters.
+
+Each table is partitioned by the run that wrote the rows. Writing a run's rows
+again replaces what it wrote before and leaves other runs alone, so a write
+that was interrupted can simply be repeated.
 """
 
 from __future__ import annotations
@@ -16,8 +20,10 @@ from pyspark.sql import types as T
 
 from playmart.specs import ALL_TABLES, TableSpec
 
-# Number of buckets for the fact table (hash of the distribution key).
+# Number of buckets for the fact table (hash of the distribution key), unless the warehouse sets another.
 FACT_BUCKETS = 16
+# The partition column that names the run; readers of a table do not see it.
+RUN = "load_run"
 
 
 def _ddl_type(dt: T.DataType) -> str:
@@ -32,7 +38,7 @@ def create_table_sql(db: str, spec: TableSpec, buckets: int = FACT_BUCKETS) -> s
     if spec.distribution == "key" and spec.dist_key:
         sort = ", ".join(f"`{k}`" for k in spec.sort_keys)
         layout = f" CLUSTERED BY (`{spec.dist_key}`) SORTED BY ({sort}) INTO {buckets} BUCKETS"
-    return f"CREATE TABLE {db}.`{spec.name}` ({cols}) USING parquet{layout}"
+    return f"CREATE TABLE {db}.`{spec.name}` ({cols}, `{RUN}` string) USING parquet PARTITIONED BY (`{RUN}`){layout}"
 
 
 @dataclass
@@ -42,6 +48,7 @@ class Warehouse:
     spark: SparkSession
     database: str
     location: str
+    fact_buckets: int = FACT_BUCKETS
 
     def __post_init__(self):
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
@@ -60,25 +67,44 @@ class Warehouse:
     def create_tables(self, specs=ALL_TABLES) -> None:
         """Create empty typed tables; an existing table raises, as there is no if-not-exists guard."""
         for spec in specs:
-            self.spark.sql(create_table_sql(f"`{self.database}`", spec))
+            self.spark.sql(create_table_sql(f"`{self.database}`", spec, self.fact_buckets))
 
     def reset(self, specs=ALL_TABLES) -> None:
         self.drop_tables(specs)
         self.create_tables(specs)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        return self.spark.table(self.qualified(name)).drop(RUN)
+
+    def read_run(self, name: str, run_id: str) -> DataFrame:
+        """The rows that one run wrote."""
+        return self.spark.table(self.qualified(name)).where(F.col(RUN) == F.lit(run_id)).drop(RUN)
+
+    def read_other_runs(self, name: str, run_id: str) -> DataFrame:
+        return self.spark.table(self.qualified(name)).where(F.col(RUN) != F.lit(run_id)).drop(RUN)
 
-    def append(self, df: DataFrame, spec: TableSpec) -> None:
-        """Append rows in the table's column order (assignment casts to the declared types).
+    def write_run(self, df: DataFrame, spec: TableSpec, run_id: str) -> None:
+        """Store the rows of a run next to those of other runs, in the table's column order and types.
 
         Sorting inside each written file follows the table's sort keys, so a
-        stored file never needs a re-sort to serve range filters.
+        stored file never needs a re-sort to serve range filters. Rows of a
+        bucketed table are gathered first, so that each bucket is one file.
         """
         rows = df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
-        if spec.sort_keys and spec.distribution != "key":
+        if spec.distribution == "key":
+            rows = rows.repartition(self.fact_buckets, spec.dist_key)
+        elif spec.sort_keys:
             rows = rows.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in spec.sort_keys])
-        rows.write.insertInto(self.qualified(spec.name))
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.qualified(spec.name)} PARTITION (`{RUN}` = '{run_id}') SELECT * FROM {{rows}}", rows=rows
+        )
+
+    def quarantine(self, rejected: DataFrame, name: str, run_id: str) -> None:
+        """Store the rows that a run kept out of a table, with the reason."""
+        rejected.write.mode("overwrite").parquet(f"{self.location}/_quarantine/{name}/{RUN}={run_id}")
+
+    def quarantined(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.location}/_quarantine/{name}")
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import staging, star
+from playmart.sources.event_log import read_field_mapping
 from playmart.sources.raw import SourceTables
 
 
@@ -26,9 +27,13 @@ class Load:
         self.map_name = map_name
         self.song_prefix = song_prefix
 
+    @cached_property
+    def field_paths(self) -> list[str]:
+        return read_field_mapping(self.sources.jsonpath_maps, self.map_name)
+
     @cached_property
     def checked_events(self) -> DataFrame:
-        return staging.check_events_by_name(self.sources.listen_events, self.sources.jsonpath_maps, self.map_name)
+        return staging.check_events(self.sources.listen_events, self.field_paths)
 
     @cached_property
     def admitted(self) -> DataFrame:
@@ -36,7 +41,17 @@ class Load:
 
     @cached_property
     def plays(self) -> DataFrame:
-        return staging.plays(self.admitted)
+        """One row per log line of a play."""
+        return self._plays(repeats=False)
+
+    @cached_property
+    def delivered_plays(self) -> DataFrame:
+        """Plays with lines delivered twice still in them, for results that end in a distinct."""
+        return self._plays(repeats=True)
+
+    def _plays(self, repeats: bool) -> DataFrame:
+        lines = staging.logged_plays(self.sources.listen_events, self.field_paths)
+        return staging.admitted_events(staging.check_events(lines, self.field_paths, repeats))
 
     @cached_property
     def song_lines(self) -> DataFrame:
@@ -52,11 +67,11 @@ class Load:
 
     @cached_property
     def songplays(self) -> star.Split:
-        return star.build_songplays(self.plays, self.songs_staged)
+        return star.build_songplays(self.delivered_plays, self.songs_staged)
 
     @cached_property
     def users(self) -> star.Split:
-        return star.build_users(self.plays)
+        return star.build_users(self.delivered_plays)
 
     @cached_property
     def songs(self) -> star.Split:
@@ -68,9 +83,9 @@ class Load:
 
     @cached_property
     def time(self) -> star.Split:
-        return star.build_time(self.plays)
+        return star.build_time(self.delivered_plays)
 
     def fact_tuples(self, match_artist: bool = False) -> DataFrame:
         """Fact rows without ids (for reports that never read songplay_id)."""
-        tuples = star.songplay_tuples(self.plays, self.songs_staged, match_artist)
+        tuples = star.songplay_tuples(self.delivered_plays, self.songs_staged, match_artist)
         return tuples.where(tuples["level"].isNotNull())

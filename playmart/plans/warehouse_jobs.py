@@ -10,16 +10,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from playmart.operators import staging, star
-from playmart.operators.identity import next_id
+from playmart.operators import staging
 from playmart.operators.tables import FACT_BUCKETS, Warehouse, write_bucketed, write_even_files, write_sorted
 from playmart.plans import etl
 from playmart.plans.base import Load
 from playmart.plans.staging_jobs import column_statistics_rows
 from playmart.session import new_run_dir
-from playmart.specs import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.specs import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
@@ -27,32 +25,25 @@ def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
     return Warehouse(spark, f"playmart_{uuid.uuid4().hex[:10]}", location)
 
 
-def _quarantine_path(wh: Warehouse) -> str:
-    return f"{wh.location}/_quarantine"
+def _load_staging(spark: SparkSession, load: Load, spec: TableSpec) -> DataFrame:
+    """Store one staging table and its quarantine, and refresh its statistics."""
+    wh = new_warehouse(spark)
+    wh.create_tables([spec])
+    rows = etl.step_rows(wh, load, f"load_{spec.name}", "run")
+    wh.quarantine(rows.rejected, spec.name, "run")
+    wh.write_run(rows.kept, spec, "run")
+    wh.analyze(spec.name)
+    return wh.read(spec.name)
 
 
 def load_staging_events(spark: SparkSession, source_dir: str, map_name: str = staging.DEFAULT_MAPPING) -> DataFrame:
     """Map, type and validate the log; store staging_events, its quarantine and statistics."""
-    wh = new_warehouse(spark)
-    wh.create_tables([STAGING_EVENTS])
-    load = Load(spark, source_dir, map_name=map_name)
-    bad = load.checked_events.where(F.size("violations") > 0)
-    bad.write.mode("append").parquet(f"{_quarantine_path(wh)}/staging_events")
-    wh.append(staging.staging_events_rows(load.admitted), STAGING_EVENTS)
-    wh.analyze(STAGING_EVENTS.name)
-    return wh.read(STAGING_EVENTS.name)
+    return _load_staging(spark, Load(spark, source_dir, map_name=map_name), STAGING_EVENTS)
 
 
 def load_staging_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repair, parse, type and validate song files; store staging_songs and its quarantine."""
-    wh = new_warehouse(spark)
-    wh.create_tables([STAGING_SONGS])
-    load = Load(spark, source_dir)
-    bad = load.checked_songs.where(F.size("violations") > 0)
-    bad.write.mode("append").parquet(f"{_quarantine_path(wh)}/staging_songs")
-    wh.append(staging.staging_songs_rows(load.songs_staged), STAGING_SONGS)
-    wh.analyze(STAGING_SONGS.name)
-    return wh.read(STAGING_SONGS.name)
+    return _load_staging(spark, Load(spark, source_dir), STAGING_SONGS)
 
 
 def column_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,6 +92,8 @@ def describe_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     for spec in ALL_TABLES:
         declared = {c.name: c for c in spec.columns}
         for col in spark.catalog.listColumns(spec.name, wh.database):
+            if col.isPartition:
+                continue
             c = declared[col.name]
             rows.append(
                 (
