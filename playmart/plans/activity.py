@@ -80,6 +80,44 @@ def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def plays_by_session_length(spark: SparkSession, source_dir: str, width_minutes: int = 30) -> DataFrame:
+    """Sessions with plays, and their plays, by how long the session lasts."""
+    sessions = session_summary(spark, source_dir).where("n_plays >= 1")
+    width_ms = width_minutes * 60_000
+    bucket = F.floor((F.col("last_ts") - F.col("first_ts")) / width_ms).cast("long") * width_minutes
+    return sessions.groupBy(bucket.alias("from_minutes")).agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum("n_plays").alias("n_plays"),
+        (F.sum("n_plays") / F.count(F.lit(1))).cast("double").alias("avg_plays"),
+    )
+
+
+def peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's largest number of plays running at once, and when it was first reached.
+
+    A play adds one when it starts and takes one away when it ends. The running
+    sum is formed within each hour; what ran at the hour's start comes from the
+    hourly totals, so no task orders more than one hour's milliseconds.
+    """
+    plays = Load(spark, source_dir).plays.where("length > 0")
+    # Starts are whole milliseconds, so rounding an end up changes no count at a start.
+    end = F.col("ts") + F.ceil(F.col("length") * 1000).cast("long")
+    edges = plays.select(F.explode(F.create_map(F.col("ts"), F.lit(1), end, F.lit(-1))).alias("at", "step"))
+    changes = edges.groupBy("at").agg(F.sum("step").alias("change"), F.max("step").alias("latest"))
+    changes = changes.withColumn("hour", F.floor(F.col("at") / 3_600_000))
+    # One row per hour of the log.
+    hours = changes.groupBy("hour").agg(F.sum("change").alias("total"))
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("hour", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = changes.withColumn("running", F.sum("change").over(within)).join(hours, "hour")
+    starts = running.where("latest = 1").select("at", (F.col("running") + F.col("carried")).alias("running"))
+    peak = F.max(F.struct("running", (-F.col("at")).alias("earliest")))
+    return starts.groupBy(epoch_ms_to_date(F.col("at")).alias("play_date")).agg(peak.alias("peak")).select(
+        "play_date", F.col("peak.running").alias("peak_plays"), (-F.col("peak.earliest")).alias("peak_at")
+    )
+
+
 def listener_listening_time(spark: SparkSession, source_dir: str) -> DataFrame:
     plays = Load(spark, source_dir).plays.where(F.col("userId").isNotNull())
     return plays.groupBy(F.col("userId").alias("user_id")).agg(

@@ -160,3 +160,19 @@ SELECT DISTINCT path, CAST(coalesce(octet_length(body), 0) AS BIGINT) AS length,
   CAST(length(path) - length(replace(path, '/', '')) AS INTEGER) AS depth
 FROM song_files
 """
+
+PLAYS_BY_SESSION_LENGTH = f"""
+SELECT CAST((last_ts - first_ts) // 1800000 * 30 AS BIGINT) AS from_minutes, count(*) AS n_sessions,
+  CAST(sum(n_plays) AS BIGINT) AS n_plays, sum(n_plays) / count(*) AS avg_plays
+FROM ({SESSION_SUMMARY}) WHERE n_plays >= 1 GROUP BY 1
+"""
+
+PEAK_CONCURRENT_PLAYS = ADMITTED_EVENTS + f""",
+running AS (
+  SELECT s.ts, count(*) AS n
+  FROM (SELECT DISTINCT ts FROM plays WHERE length > 0) s
+  JOIN plays p ON p.ts <= s.ts AND p.ts + 1000 * p.length > s.ts AND p.length > 0
+  GROUP BY s.ts
+)
+SELECT {_DATE} AS play_date, max(n) AS peak_plays, arg_min(ts, (-n, ts)) AS peak_at FROM running GROUP BY 1
+"""

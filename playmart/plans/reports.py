@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.time import calendar_parts
+from playmart.functions.time import calendar_parts, epoch_ms_to_date
 from playmart.plans.base import Load
 
 
@@ -332,3 +332,36 @@ def co_listened_artists(spark: SparkSession, source_dir: str, min_shared: int =
         "shared",
         (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).cast("double").alias("jaccard"),
     )
+
+
+def artist_payout_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each artist's share of a month's plays, every play credited to one song.
+
+    Of the songs with a play's title, those of its artist come first, then the
+    closest duration. Plays are counted by title, artist and length before they
+    meet the catalogue, so a popular or missing title is a few rows there.
+    """
+    load = Load(spark, source_dir)
+    second = F.floor(F.col("ts") / 1000).alias("second")
+    plays = load.delivered_plays.select("userId", "sessionId", "song", "artist", "length", second).distinct()
+    played = [F.lower("song").alias("song"), F.lower("artist").alias("artist"), "length"]
+    month = F.trunc(epoch_ms_to_date(F.col("second") * 1000), "month").alias("month")
+    counted = plays.groupBy(*played, month).agg(F.count(F.lit(1)).alias("n"))
+
+    wanted = counted.where("song is not null").select("song", "artist", "length").distinct()
+    songs = load.songs_staged.select(F.lower("title").alias("title"), F.lower("artist_name").alias("by"), "duration", "song_id", "artist_id").distinct()
+    gap = F.abs(F.col("length") - F.col("duration"))
+    rank = F.struct(
+        (~F.coalesce(F.col("by") == F.col("artist"), F.lit(False))).alias("other_artist"),
+        gap.isNull().alias("no_gap"), gap.alias("gap"), "song_id", "artist_id",
+    )
+    credited = wanted.join(songs, F.col("song") == F.col("title")).groupBy("song", "artist", "length").agg(F.min(rank).alias("best"))
+    credited = credited.select(
+        F.col("song").alias("_song"), F.col("artist").alias("_artist"), F.col("length").alias("_length"), "best.song_id", "best.artist_id"
+    )
+    same = (F.col("song") == F.col("_song")) & F.col("artist").eqNullSafe(F.col("_artist")) & F.col("length").eqNullSafe(F.col("_length"))
+    by_artist = counted.join(credited, same, "left").groupBy("month", "artist_id").agg(
+        F.sum("n").alias("n_plays"), F.countDistinct("song_id").alias("n_songs")
+    )
+    share = F.col("n_plays") / F.sum("n_plays").over(Window.partitionBy("month"))
+    return by_artist.select("month", "artist_id", "n_plays", "n_songs", share.cast("double").alias("share"))
