@@ -1,14 +1,18 @@
 """Listener models trained with Spark ML on per-listener activity features.
 
-Features are aggregated per listener in one grouped pass over the admitted
-events (map-side partial aggregation, so a very active listener is just one
-more row). Listeners are split into training and held-out sets by a seeded
-hash of their id, the model is a logistic regression, and every listener is
-scored. The held-out area under the ROC curve is reported with the scores.
+The log's last four weeks are the outcome to learn: features come from the four
+weeks before them, the same span for every listener, and the label says what a
+listener did afterwards. The model then scores today's listeners by features of
+the last four weeks. Both spans are aggregated in one grouped pass over the
+admitted events, so a very active listener is just one more row. A seeded hash
+holds out some listeners; the area under the ROC curve on them is reported with
+the scores.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,91 +31,96 @@ FEATURE_PAGES = [
     "Help", "Settings", "Error", "Downgrade", "Upgrade", "Logout", "Home",
 ]
 CHURN_PAGE = "Cancellation Confirmation"
-CANCEL_PAGES = ["Cancel", CHURN_PAGE]
+SPAN_MS = 28 * 86_400_000
 
 
 def _is_play() -> Column:
     return F.col("page") == F.lit("NextSong")
 
 
-def activity_features(events: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per listener: volumes, breadth, and per-page rates per play."""
-    ev = events.where(F.col("userId").isNotNull())
+def activity_features(events: DataFrame, period: Column) -> tuple[DataFrame, list[str]]:
+    """Per listener and period: volumes, breadth, and per-page rates per play."""
     aggs = [
         F.count(F.lit(1)).cast("double").alias("n_events"),
         F.count_if(_is_play()).cast("double").alias("n_plays"),
         F.countDistinct("sessionId").cast("double").alias("n_sessions"),
         F.countDistinct(epoch_ms_to_date(F.col("ts"))).cast("double").alias("n_days"),
-        ((F.max("ts") - F.min("ts")) / 86_400_000).cast("double").alias("span_days"),
         F.avg(F.when(F.col("level") == "paid", 1.0).otherwise(0.0)).alias("paid_share"),
         F.sum(F.when(_is_play(), F.col("length"))).cast("double").alias("listened_seconds"),
     ]
-    names = ["n_events", "n_plays", "n_sessions", "n_days", "span_days", "paid_share", "listened_seconds"]
+    names = ["n_events", "n_plays", "n_sessions", "n_days", "paid_share", "listened_seconds"]
+    plays = F.greatest(F.count_if(_is_play()), F.lit(1))
     for p in FEATURE_PAGES:
-        col = "page_" + "".join(ch if ch.isalnum() else "_" for ch in p.lower())
-        aggs.append(F.count_if(F.col("page") == F.lit(p)).cast("double").alias(col))
-        names.append(col)
-    feats = ev.groupBy(F.col("userId").alias("user_id")).agg(*aggs)
-    plays = F.greatest(F.col("n_plays"), F.lit(1.0))
-    for c in names:
-        if c.startswith("page_"):
-            feats = feats.withColumn(c, F.col(c) / plays)
-    return feats.fillna(0.0), names
-
-
-def train_and_score(labelled: DataFrame, features: list[str], seed: int = 7, holdout: float = 0.3) -> DataFrame:
-    """Fit on a hashed split of listeners and score all; adds held-out AUC as a column."""
+        names.append("page_" + "".join(ch if ch.isalnum() else "_" for ch in p.lower()))
+        aggs.append((F.count_if(F.col("page") == F.lit(p)) / plays).alias(names[-1]))
+    return events.groupBy(F.col("userId").alias("user_id"), period.alias("period")).agg(*aggs), names
+
+
+def train_and_score(past: DataFrame, current: DataFrame, features: list[str], seed: int = 7, holdout: float = 0.3) -> DataFrame:
+    """Fit on a hashed split of the labelled ``past`` listeners and score the ``current`` ones.
+
+    Scores are NULL where the log is too short to hold any past listener.
+    """
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("user_id")), F.lit(1000)) / 1000.0
     # One row per listener, written once: the solver's iterations then rescan
     # this small table instead of recomputing features from the log.
-    data = materialize(labelled.withColumn("is_holdout", bucket < F.lit(holdout)), "model-features")
+    data = materialize(past.withColumn("is_holdout", bucket < F.lit(holdout)), "model-features")
+    training = data.where(~F.col("is_holdout"))
+    if training.isEmpty():
+        return current.select("user_id", F.lit(None).cast("double").alias("score"), F.lit(None).cast("double").alias("holdout_auc"))
     assembler = VectorAssembler(inputCols=features, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(data.where(~F.col("is_holdout")))
-    scored = model.transform(data)
-    scored = scored.withColumn("score", F.element_at(vector_to_array(F.col("probability")), 2))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial", maxIter=50, regParam=0.01)
+    model = Pipeline(stages=[assembler, scaler, lr]).fit(training)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    held = scored.where(F.col("is_holdout"))
+    held = model.transform(data.where("is_holdout"))
     auc = evaluator.evaluate(held) if held.select("label").distinct().count() == 2 else None
-    return scored.select(
-        "user_id", F.col("label").cast("int").alias("label"), "score", "is_holdout", F.lit(auc).cast("double").alias("holdout_auc")
-    )
+    score = F.element_at(vector_to_array(F.col("probability")), 2)
+    return model.transform(current).select("user_id", score.alias("score"), F.lit(auc).cast("double").alias("holdout_auc"))
 
 
-def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every listener by the chance of a cancellation confirmation.
+def learn_outcome(events: DataFrame, concerned: Callable[[Column], Column], outcome: Column) -> DataFrame:
+    """Score listeners by the chance that ``outcome`` is true of one of their events in the next four weeks.
 
-    The label is whether the listener ever reaches the cancellation
-    confirmation page; the cancellation pages themselves are left out of the
-    features so they cannot leak the label.
+    ``concerned`` tells, from which events are known at a time, whether a listener
+    is one to score then. Listeners silent for four weeks are scored too.
     """
-    ev = Load(spark, source_dir).admitted
-    labels = ev.where(F.col("userId").isNotNull()).groupBy(F.col("userId").alias("user_id")).agg(
-        F.max(F.when(F.col("page") == F.lit(CHURN_PAGE), 1.0).otherwise(0.0)).alias("label")
+    known = events.where(F.col("userId").isNotNull())
+    # A single number: the time of the log's last event.
+    end = known.agg(F.max("ts")).first()[0] or 0
+    cut = end - SPAN_MS
+    features, names = activity_features(known.where(F.col("ts") > cut - SPAN_MS), F.when(F.col("ts") > cut, "now").otherwise("then"))
+    listeners = known.groupBy(F.col("userId").alias("user_id")).agg(
+        concerned(F.col("ts") <= cut).alias("then"),
+        concerned(F.lit(True)).alias("now"),
+        F.max(F.when((F.col("ts") > cut) & outcome, 1.0).otherwise(0.0)).alias("label"),
     )
-    feats, names = activity_features(ev.where(~F.col("page").isin(*CANCEL_PAGES)))
-    return train_and_score(feats.join(labels, "user_id"), names)
+    listeners = materialize(listeners, "listeners")
+    features = materialize(features, "listener-features")
+
+    def at(period: str) -> DataFrame:
+        mine = features.where(F.col("period") == period).drop("period")
+        return listeners.where(F.col(period)).select("user_id", "label").join(mine, "user_id", "left").fillna(0.0)
+
+    return train_and_score(at("then"), at("now").drop("label"), names)
+
+
+def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every listener who has not cancelled by the chance of a cancellation confirmation."""
+    cancels = F.coalesce(F.col("page") == F.lit(CHURN_PAGE), F.lit(False))
+
+    def remains(known: Column) -> Column:
+        return (F.count_if(known) > 0) & (F.count_if(known & cancels) == 0)
+
+    return learn_outcome(Load(spark, source_dir).admitted, remains, cancels)
 
 
 def upgrade_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score listeners seen on the free level by the chance they move to paid.
+    """Score every listener whose latest play was on the free level by the chance of playing on the paid one."""
+    levelled = _is_play() & F.col("level").isin("free", "paid")
 
-    The label is an observed free-to-paid change in a listener's plays; the
-    features use only the listener's events while on the free level, before
-    any upgrade, so the outcome does not leak into them.
-    """
-    ev = Load(spark, source_dir).admitted.where(F.col("userId").isNotNull())
-    plays = ev.where(_is_play() & F.col("level").isin("free", "paid"))
-    first_paid = plays.where(F.col("level") == "paid").groupBy("userId").agg(F.min("ts").alias("paid_ts"))
-    first_free = plays.where(F.col("level") == "free").groupBy("userId").agg(F.min("ts").alias("free_ts"))
-    users = first_free.join(first_paid, "userId", "left").withColumn(
-        "label", F.when(F.col("paid_ts") > F.col("free_ts"), 1.0).otherwise(0.0)
-    )
-    free_events = ev.where(F.col("level") == "free").join(users.select("userId", "paid_ts"), "userId").where(
-        F.col("paid_ts").isNull() | (F.col("ts") < F.col("paid_ts"))
-    )
-    feats, names = activity_features(free_events.drop("paid_ts"))
-    names = [n for n in names if n != "paid_share"]
-    labelled = feats.join(users.select(F.col("userId").alias("user_id"), "label"), "user_id")
-    return train_and_score(labelled, names)
+    def plays_free(known: Column) -> Column:
+        latest = F.max_by("level", F.when(known & levelled, F.struct("ts", "log_file", "line_no")))
+        return F.coalesce(latest == F.lit("free"), F.lit(False))
+
+    return learn_outcome(Load(spark, source_dir).admitted, plays_free, levelled & (F.col("level") == "paid"))
