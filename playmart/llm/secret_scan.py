@@ -1,12 +1,15 @@
 """Secret scanning: patterns find candidates, a random forest removes false positives.
 
-A candidate is a long run of the characters that keys and tokens are made of,
+A candidate is a run of 16 or more of the characters that keys and tokens are
+made of, or any value assigned to a credential's name, whatever its length and
+characters: up to the closing quote, or without quotes up to white space. It is
 taken with the text around it. The forest sees its length, the transitions
 between kinds of characters, how much of it common words cover, the path (the
 document's source) and the neighbouring words. It is trained from labelled
 findings. Where none are given, the clear cases among the candidates label
-themselves: a random-looking value assigned to a credential's name is a secret;
-plain words and plain numbers elsewhere are not.
+themselves and keep that label: a password, or a value of mixed characters
+assigned to a credential's name, is a secret; variables and stand-ins there are
+not, nor are plain words and plain numbers elsewhere.
 
 A missing or empty text has no candidates. Equal candidates of one document are
 one finding. Other columns of the table are not read
@@ -23,13 +26,32 @@ from pyspark.sql import functions as F
 
 from playmart.session import new_run_dir
 
-# A run of 16 to 512 characters with up to two signs of padding; longer runs are data, not keys.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,512}+={0,2}(?![A-Za-z0-9+/_\-])"
-# Characters before a candidate that count as its neighbourhood.
+# A run of 16 or more characters with up to two signs of padding.
+RUN = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+={0,2}(?![A-Za-z0-9+/_\-])"
+# Characters before a run that count as its neighbourhood.
 BEFORE = 40
-# Names that credentials are assigned to.
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential)s?[\"']?\s*(=|:|=>)\s*[\"']?$"
+ASSIGNS = r"s?[\"']?\]?\s*+(?:=>|:=|=(?![=>])|:(?![:=]))\s*+"
+PASSWORD = r"(?:passw(?:or)?d|passwd|pwd)"
+# Names that credentials are assigned to, up to where the value or its quote begins.
+NAMED = rf"(?i:(?:token|secret|{PASSWORD}|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential){ASSIGNS})"
+QUOTE = r"(?:\"{3}|'{3}|[\"'`])"
+CREDENTIAL = rf"{NAMED}{QUOTE}?$"
 ASSIGNED = r"[=:]\s*[\"']?$"
+# A closing quote is not followed by a letter or digit; otherwise the quote opens another text.
+LITERALS = [r"\"{3}(?:(?!\"{3}).)*+\"{3}", r"'{3}(?:(?!'{3}).)*+'{3}"]
+LITERALS += [rf"{x}(?:[^{x}\\]++|\\.)*+{x}(?![\p{{L}}\p{{N}}])" for x in "\"'`"]
+# Signs that close a sentence, list or bracket do not belong to a value without quotes.
+BARE = r"\S*[^\s,;.)\]}>\"'`]"
+ASSIGNMENT = rf"(?s){NAMED}(?:{'|'.join(LITERALS)}|{BARE})"
+# The same in parts: what leads up to the value, its quote, the value.
+PARTS = rf"(?s)^({NAMED}({QUOTE})?+)(.*?)(?:\2)?\z"
+# What stands for a secret in code and templates: constants, types, variables, calls, blanked values.
+STAND_IN = (
+    r"(?i)^(?:none|null|nil|undefined|true|false|str|string|bytes|\*+|x+|<[^<>]*>?|\$?\{.*|\$\(.*|\$[a-z_]+|%s|%\(.*"
+    r"|[a-z_]+(?:\.[a-z_]+)+|[a-z_]+(?:\.[a-z_]+)*[(\[].*)$"
+)
+# Digits and signs that words and sentences do not have.
+MIXED = r"[^\p{L}\p{M}\s'’.,_\-]"
 FEATURES = [
     "length", "digits", "upper", "lower", "letter_digit", "case_changes", "distinct_share", "hex", "covered",
     "path_share", "assigned", "credential", "quoted", "word_before",
@@ -37,18 +59,32 @@ FEATURES = [
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source") -> DataFrame:
-    """id, path, value and before (the text that leads up to its first place) of every candidate."""
+    """id, path, value and before (the text that leads up to it) of every candidate."""
     path = docs[path_col].cast("string") if path_col else F.lit(None).cast("string")
     rows = docs.select(docs[id_col].cast("long").alias("id"), path.alias("path"), docs[text_col].alias("text"))
-    values = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    rows = rows.withColumn("values", values).where(F.size("values") > 0)
 
-    def placed(value: Column) -> Column:
+    def place(value: Column, before: Column) -> Column:
+        return F.struct(value.alias("value"), before.rlike(CREDENTIAL).alias("named"), before.alias("before"))
+
+    def first_place(value: Column) -> Column:
         at = F.instr(F.col("text"), value)
-        before = F.substring(F.col("text"), F.greatest(at - BEFORE, F.lit(1)), F.least(at - 1, F.lit(BEFORE)))
-        return F.struct(value.alias("value"), before.alias("before"))
+        return place(value, F.substring(F.col("text"), F.greatest(at - BEFORE, F.lit(1)), F.least(at - 1, F.lit(BEFORE))))
+
+    def assigned(whole: Column) -> Column:
+        return place(F.regexp_extract(whole, PARTS, 3), F.regexp_extract(whole, PARTS, 1))
+
+    runs = F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(RUN), F.lit(0))), first_place)
+    values = F.transform(F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(0)), assigned)
+    # Equal values stand together, the one assigned to a credential's name first; that one is kept.
+    rows = rows.select("id", "path", F.sort_array(F.concat(runs, values), asc=False).alias("places"))
+    places = F.col("places")
+    kept = F.filter(places, lambda x, i: (x["value"] != "") & ((i == 0) | (x["value"] != F.get(places, i - 1)["value"])))
+    return rows.select("id", "path", F.inline(kept)).drop("named")
 
-    return rows.select("id", "path", F.inline(F.transform("values", placed)))
+
+def _parts(value: Column) -> Column:
+    """The distinct runs of three characters in a value, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(value), F.lit("(?s)(?=(...))"), F.lit(1)))
 
 
 def _share(value: Column, pattern: str) -> Column:
@@ -58,8 +94,7 @@ def _share(value: Column, pattern: str) -> Column:
 def with_features(found: DataFrame, common: Column) -> DataFrame:
     """Add the features of each candidate. ``common`` is an array of common word parts."""
     value, before = F.col("value"), F.col("before")
-    parts = F.transform(F.sequence(F.lit(1), F.length(value) - 2), lambda i: F.lower(F.substring(value, i, F.lit(3))))
-    covered = F.size(F.filter(parts, lambda x: F.array_contains(common, x))) / F.size(parts)
+    covered = F.size(F.array_intersect(_parts(value), common)) / F.greatest(F.size(_parts(value)), F.lit(1))
     return found.select(
         "*",
         F.length(value).cast("double").alias("length"),
@@ -78,12 +113,17 @@ def with_features(found: DataFrame, common: Column) -> DataFrame:
     )
 
 
-def clear_cases(found: DataFrame) -> DataFrame:
-    """Candidates whose label is plain from their form and place, with ``secret`` 1 or 0."""
-    random_looking = (F.col("letter_digit") >= 4) & (F.col("digits") > 0.1)
+def clear_label() -> Column:
+    """1 or 0 for candidates whose label is plain from their form and place, NULL for others."""
+    value, before, named = F.col("value"), F.col("before"), F.col("credential") == 1
+    mixed = value.rlike(MIXED)
+    password = before.rlike(rf"(?i){PASSWORD}{ASSIGNS}{QUOTE}?$") & (mixed | before.rlike(f"{QUOTE}$"))
     plain = (F.col("digits") == 0) | (F.col("digits") == 1)
-    label = F.when((F.col("credential") == 1) & random_looking, 1.0).when((F.col("credential") == 0) & plain, 0.0)
-    return found.withColumn("secret", label).where("secret is not null")
+    return (
+        F.when(named & value.rlike(STAND_IN), 0.0)
+        .when(named & (password | (mixed & value.rlike(r"\p{L}"))), 1.0)
+        .when(~named & plain, 0.0)
+    )
 
 
 def train(labelled: DataFrame, per_label: int = 5000, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel | None:
@@ -103,9 +143,7 @@ def train(labelled: DataFrame, per_label: int = 5000, trees: int = 20, depth: in
 
 def common_parts(found: DataFrame, most: int = 400) -> list[str]:
     """The three-letter parts that most candidates made of letters share: a small dictionary of the corpus's words."""
-    value = F.lower("value")
-    parts = F.transform(F.sequence(F.lit(1), F.length(value) - 2), lambda i: F.substring(value, i, F.lit(3)))
-    counted = found.where(~F.col("value").rlike("[0-9]")).select(F.explode(parts).alias("part")).groupBy("part").count()
+    counted = found.where(~F.col("value").rlike("[0-9]")).select(F.explode(_parts(F.col("value"))).alias("part")).groupBy("part").count()
     return [x["part"] for x in counted.orderBy(F.desc("count"), "part").limit(most).collect()]
 
 
@@ -127,7 +165,10 @@ def find_secrets(
     found = spark.read.parquet(f"{folder}/candidates")
     dictionary = F.array(*[F.lit(x) for x in common_parts(found)]).cast("array<string>")
     with_features(found, dictionary).write.parquet(f"{folder}/features")
-    known = clear_cases(spark.read.parquet(f"{folder}/features")) if labelled is None else with_features(labelled, dictionary)
+    if labelled is None:
+        known = spark.read.parquet(f"{folder}/features").withColumn("secret", clear_label()).where("secret is not null")
+    else:
+        known = with_features(labelled, dictionary)
     # How often known findings under a path are secrets, drawn towards one half where there are few.
     paths = known.groupBy("path").agg(((F.sum("secret") + 1) / (F.count("secret") + 2)).alias("path_share"))
     paths.write.parquet(f"{folder}/paths")
@@ -145,9 +186,27 @@ def find_secrets(
     else:
         scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).drop("probability"))
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
+    if labelled is None:
+        scored = scored.withColumn("probability", F.coalesce(clear_label(), "probability"))
     return scored.select("id", "path", "value", "probability", (F.col("probability") >= threshold).alias("secret"))
 
 
+def _mask_value(text: Column, value: Column, mask: str) -> Column:
+    """``text`` with a secret masked: a long one everywhere, a short one where it stands by itself.
+
+    A short one that is a plain word is masked only where it is assigned to a credential's name.
+    """
+    literal = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    by_itself = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal)
+    where_named = F.concat(F.lit(f"(?<lead>{NAMED}{QUOTE}?)"), literal)
+    new = mask.replace("\\", r"\\").replace("$", r"\$")
+    return (
+        F.when(F.length(value) >= 16, F.replace(text, value, F.lit(mask)))
+        .when(value.rlike(MIXED), F.regexp_replace(text, by_itself, F.lit(new)))
+        .otherwise(F.regexp_replace(text, where_named, F.lit("${lead}" + new)))
+    )
+
+
 def redact(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mask``; all rows and columns stay."""
     secrets = find_secrets(spark, docs, id_col, text_col, path_col).where("secret")
@@ -155,6 +214,6 @@ def redact(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_co
     listed = secrets.groupBy(F.col("id").alias("_id")).agg(F.collect_set("value").alias("_values"))
     listed = listed.withColumn("_values", F.reverse(F.array_sort(F.transform("_values", lambda x: F.struct(F.length(x).alias("n"), x.alias("value"))))))
     joined = docs.join(listed, docs[id_col] == listed["_id"], "left")
-    masked = F.aggregate("_values", docs[text_col], lambda text, x: F.replace(text, x["value"], F.lit(mask)))
+    masked = F.aggregate("_values", docs[text_col], lambda text, x: _mask_value(text, x["value"], mask))
     text = F.when(F.col("_values").isNull(), docs[text_col]).otherwise(masked)
     return joined.select(*[text.alias(x) if x == text_col else docs[x] for x in docs.columns])

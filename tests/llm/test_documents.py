@@ -3,6 +3,7 @@
 All texts are made up for the tests; the tokens in them are no real credentials.
 """
 
+import base64
 import hashlib
 import itertools
 import os
@@ -180,6 +181,30 @@ def test_secrets_are_masked_and_long_words_stay(spark):
     assert all("[secret]" in texts[i] and "extraordinarilylongword" in texts[i] for i in range(60))
 
 
+# Made up for the test: an unbroken key of 1,600 characters, a token in parts, short passwords and ones with other signs.
+LONG_KEY = "".join(base64.b64encode(hashlib.sha256(str(i).encode()).digest()[:30]).decode() for i in range(40))
+ASSIGNED = {
+    f'private_key = "{LONG_KEY}"': LONG_KEY,
+    f"token: eyJhbGciOiJIUzI1NiJ9.{LONG_KEY}.c2lnbmF0dXJl": f"eyJhbGciOiJIUzI1NiJ9.{LONG_KEY}.c2lnbmF0dXJl",
+    'password = "hunter2"': "hunter2",
+    "pwd: Tr0ub4dor&3,": "Tr0ub4dor&3",
+    """{"password": "two words \\" and $1 \\E"}""": 'two words \\" and $1 \\E',
+    "config['passwd'] = 'summer'": "summer",
+    "password=1234": "1234",
+}
+
+
+def test_secrets_of_any_length_and_characters_are_masked(spark):
+    rows = [(i, f"{prose(i)} extraordinarilylongword {x} {prose(i)}", "src") for i, x in enumerate(SECRETS)]
+    rows += [(100 + i, f"In summer 12345 boats. {x} {prose(i)}", "src") for i, x in enumerate(ASSIGNED)]
+    rows += [(200, "password = None; token = get_token(); if token == other: pass", "src")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {x["doc_id"]: x["text"] for x in secret_scan.redact(spark, docs).collect()}
+    for i, (place, value) in enumerate(ASSIGNED.items()):
+        assert texts[100 + i] == f"In summer 12345 boats. {place.replace(value, '[secret]')} {prose(i)}"
+    assert texts[200] == rows[-1][1]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_chunks_give_the_library_s_ids(name):
     encoder, draw = ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(3)
