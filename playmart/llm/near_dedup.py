@@ -94,11 +94,11 @@ def signatures(sets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys.view(np.int64), packed.view(np.int64)
 
 
-SIGNED = "id long, n_shingles long, node string, bands array<long>, bits array<long>"
+SIGNED = "id long, place long, n_shingles long, node string, bands array<long>, bits array<long>"
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """Size, name of the set, band keys and packed bits of rows (id, text)."""
+    """Size, name of the set, band keys and packed bits of rows (id, place, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -114,8 +114,8 @@ def signed(docs: DataFrame) -> DataFrame:
                     keys[row], bits[row] = k[at], b[at]
                     names[row] = xxhash.xxh3_128_hexdigest(sets[starts[row] : starts[row + 1]].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes), pa.array(names, pa.string()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "node", "bands", "bits"],
+                [batch["id"], batch["place"], pa.array(sizes), pa.array(names, pa.string()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["id", "place", "n_shingles", "node", "bands", "bits"],
             )
 
     return docs.mapInArrow(run, SIGNED)
@@ -240,18 +240,19 @@ def components(links: DataFrame, stored: Stored) -> DataFrame:
             return labels
 
 
-def near_duplicates(
-    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75
-) -> DataFrame:
-    """One row per document: id, n_shingles, component_id (its component's smallest identifier) and kept."""
+def grouped(spark: SparkSession, rows: DataFrame, percent: int = 75) -> DataFrame:
+    """id, place, n_shingles, component_id and first of each of the ``rows`` (id, place, text).
+
+    ``place`` tells different texts with one identifier apart. ``first`` is the
+    smallest (id, place) of the row's component, NULL for a row that is in none.
+    """
     stored = Stored(spark, "near-dedup")
-    rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     documents = stored(signed(rows))
     # Equal sets have equal signatures; copies are combined in each task before the exchange.
     nodes = stored(
         documents.where("node is not null and id is not null")
         .groupBy("node")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+        .agg(F.min(F.struct("id", "place")).alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     )
     in_bands = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     hubs = in_bands.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "band")).alias("hub"), F.count(F.lit(1)).alias("members"))
@@ -276,13 +277,12 @@ def near_duplicates(
 
     to_either = members.select("node", "hub").union(centres.select("node", "hub"))
     to_hub = stored(hopeful(to_either.where("node <> hub").select(*ordered("node", "hub")).distinct()))
-    firsts = nodes.select("id", "node")
-    texts = rows.join(firsts, "id").select("node", "text", "id")
+    texts = rows.join(nodes.select("first.id", "first.place", "node"), ["id", "place"]).select("node", "text")
 
     def with_text(pairs: DataFrame) -> DataFrame:
-        """One text for each node in the pairs. Rows may share an identifier, so the text must have the node's set."""
+        """One text for each node in the pairs: that of its first row, since other rows with the identifier may differ."""
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-        return stored(texts.join(wanted, "node", "left_semi").select("node", "text").dropDuplicates(["node"]))
+        return stored(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
 
     links = stored(linked(to_hub, with_text(to_hub), percent))
     labels = components(links, stored)
@@ -297,17 +297,28 @@ def near_duplicates(
         if not more.isEmpty():
             labels = components(links.union(more), stored)
 
-    grouped = nodes.select("node", "id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    answer = stored(grouped.join(stored(smallest), "component").select("node", "component_id"))
-    found = documents.select("id", "n_shingles", "node").join(answer, "node", "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return found.select(
-        "id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
-    )
+    members = nodes.select("node", "first").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = stored(members.groupBy("component").agg(F.min("first").alias("smallest")))
+    answer = stored(members.join(smallest, "component").select("node", F.col("smallest").alias("first")))
+    found = documents.select("id", "place", "n_shingles", "node").join(answer, "node", "left")
+    found = found.withColumn("first", F.when(F.col("id").isNotNull(), F.col("first")))
+    return found.select("id", "place", "n_shingles", F.coalesce("first.id", "id").alias("component_id"), "first")
+
+
+def near_duplicates(
+    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75
+) -> DataFrame:
+    """One row per document: id, n_shingles, component_id (its component's smallest identifier) and kept."""
+    text = docs[text_col]
+    found = grouped(spark, docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(text).alias("place"), text.alias("text")), percent)
+    return found.select("id", "n_shingles", "component_id", F.col("component_id").eqNullSafe(F.col("id")).alias("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(spark, docs, id_col, text_col).where("not kept").select(F.col("id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    """``docs``, which must be read from files, with one row of each group of near duplicates, with all its columns."""
+    meta = docs.metadataColumn("_metadata")
+    # File and row tell rows with one identifier apart.
+    place = F.xxhash64(meta["file_path"], meta["row_index"])
+    found = grouped(spark, docs.select(docs[id_col].cast("long").alias("id"), place.alias("place"), docs[text_col].alias("text")))
+    dropped = found.where(F.col("first") != F.struct("id", "place")).select(F.col("id").alias("_dropped"), F.col("place").alias("_place"))
+    return docs.join(dropped, (docs[id_col] == dropped["_dropped"]) & (place == dropped["_place"]), "left_anti")

@@ -155,6 +155,18 @@ def test_chain_of_near_duplicates_is_one_component(spark):
     assert found == expected and set(expected.values()) == {0}
 
 
+def test_texts_that_share_an_identifier_are_told_apart(spark):
+    """Identifier 1 has a near copy of text 0 and a text of its own, 2 has two near copies of each other."""
+    texts = [(0, prose(0)), (1, near_copy(prose(0), 3)), (1, prose(1)), (2, prose(2)), (2, near_copy(prose(2), 3))]
+    folder = new_run_dir(spark, "test-shared")
+    spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    found = near_dedup.near_duplicates(spark, docs).collect()
+    assert sorted((x["id"], x["component_id"]) for x in found) == [(0, 0), (1, 0), (1, 1), (2, 2), (2, 2)]
+    left = [tuple(x) for x in near_dedup.drop_near_duplicates(spark, docs).collect()]
+    assert len(left) == 3 and {texts[0], texts[2]} < set(left) and set(left) < set(texts)
+
+
 def test_estimated_similarity_follows_the_sets(spark):
     import pyarrow as pa
 
