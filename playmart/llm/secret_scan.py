@@ -12,7 +12,7 @@ assigned to a credential's name, is a secret; variables and stand-ins there are
 not, nor are plain words and plain numbers elsewhere.
 
 A missing or empty text has no candidates. Equal candidates of one document are
-one finding. Other columns of the table are not read
+one finding, judged by the place with the strongest evidence. Other columns of the table are not read
 and may have any name.
 """
 
@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from playmart.session import new_run_dir
 
-# A run of 16 or more characters with up to two signs of padding.
-RUN = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+={0,2}(?![A-Za-z0-9+/_\-])"
 # Characters before a run that count as its neighbourhood.
 BEFORE = 40
+# The neighbourhood, and a run of 16 or more characters with up to two signs of padding.
+SIGN = r"[A-Za-z0-9+/_\-]"
+RUN = rf"(?s)(?<!{SIGN})(?={SIGN}{{16}})(?<=(^.{{0,{BEFORE - 1}}}|.{{{BEFORE}}}))({SIGN}{{16,}}+={{0,2}})(?!{SIGN})"
 ASSIGNS = r"s?[\"']?\]?\s*+(?:=>|:=|=(?![=>])|:(?![:=]))\s*+"
 PASSWORD = r"(?:passw(?:or)?d|passwd|pwd)"
 # Names that credentials are assigned to, up to where the value or its quote begins.
@@ -37,6 +38,7 @@ NAMED = rf"(?i:(?:token|secret|{PASSWORD}|api[_-]?key|access[_-]?key|private[_-]
 QUOTE = r"(?:\"{3}|'{3}|[\"'`])"
 CREDENTIAL = rf"{NAMED}{QUOTE}?$"
 ASSIGNED = r"[=:]\s*[\"']?$"
+QUOTED = r"[\"']$"
 # A closing quote is not followed by a letter or digit; otherwise the quote opens another text.
 LITERALS = [r"\"{3}(?:(?!\"{3}).)*+\"{3}", r"'{3}(?:(?!'{3}).)*+'{3}"]
 LITERALS += [rf"{x}(?:[^{x}\\]++|\\.)*+{x}(?![\p{{L}}\p{{N}}])" for x in "\"'`"]
@@ -64,22 +66,19 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(docs[id_col].cast("long").alias("id"), path.alias("path"), docs[text_col].alias("text"))
 
     def place(value: Column, before: Column) -> Column:
-        return F.struct(value.alias("value"), before.rlike(CREDENTIAL).alias("named"), before.alias("before"))
-
-    def first_place(value: Column) -> Column:
-        at = F.instr(F.col("text"), value)
-        return place(value, F.substring(F.col("text"), F.greatest(at - BEFORE, F.lit(1)), F.least(at - 1, F.lit(BEFORE))))
+        evidence = [before.rlike(x).alias(f"by_{i}") for i, x in enumerate((CREDENTIAL, ASSIGNED, QUOTED))]
+        return F.struct(value.alias("value"), *evidence, before.alias("before"))
 
     def assigned(whole: Column) -> Column:
         return place(F.regexp_extract(whole, PARTS, 3), F.regexp_extract(whole, PARTS, 1))
 
-    runs = F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(RUN), F.lit(0))), first_place)
+    runs = F.zip_with(F.regexp_extract_all("text", F.lit(RUN), F.lit(2)), F.regexp_extract_all("text", F.lit(RUN), F.lit(1)), place)
     values = F.transform(F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(0)), assigned)
-    # Equal values stand together, the one assigned to a credential's name first; that one is kept.
+    # Equal values stand together, the place with the strongest evidence first; that one is kept.
     rows = rows.select("id", "path", F.sort_array(F.concat(runs, values), asc=False).alias("places"))
     places = F.col("places")
     kept = F.filter(places, lambda x, i: (x["value"] != "") & ((i == 0) | (x["value"] != F.get(places, i - 1)["value"])))
-    return rows.select("id", "path", F.inline(kept)).drop("named")
+    return rows.select("id", "path", F.inline(kept)).drop("by_0", "by_1", "by_2")
 
 
 def _parts(value: Column) -> Column:
@@ -108,7 +107,7 @@ def with_features(found: DataFrame, common: Column) -> DataFrame:
         covered.alias("covered"),
         before.rlike(ASSIGNED).cast("double").alias("assigned"),
         before.rlike(CREDENTIAL).cast("double").alias("credential"),
-        before.rlike("[\"']$").cast("double").alias("quoted"),
+        before.rlike(QUOTED).cast("double").alias("quoted"),
         before.rlike(r"\p{L}{2,}[^\p{L}]{0,3}$").cast("double").alias("word_before"),
     )
 

@@ -206,6 +206,14 @@ ASSIGNED = {
 }
 
 
+def test_a_value_is_judged_by_its_strongest_place(spark):
+    value = SECRETS[0].split('"')[1]
+    text = f'{prose(0)} x{value} and {value} are mentioned, then id = "{value}" is set, and {value} again'
+    docs = spark.createDataFrame([(1, text, "src")], "doc_id long, text string, source string")
+    before = {x["value"]: x["before"] for x in secret_scan.candidates(docs).collect()}
+    assert before == {value: text[text.index(f'"{value}') - 39 :][:40], f"x{value}": f"{prose(0)} "[-40:]}
+
+
 def test_secrets_of_any_length_and_characters_are_masked(spark):
     rows = [(i, f"{prose(i)} extraordinarilylongword {x} {prose(i)}", "src") for i, x in enumerate(SECRETS)]
     rows += [(100 + i, f"In summer 12345 boats. {x} {prose(i)}", "src") for i, x in enumerate(ASSIGNED)]
