@@ -61,9 +61,10 @@ FEATURES = [
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source") -> DataFrame:
-    """id, path, value and before (the text that leads up to it) of every candidate."""
+    """id, text_key (a hash of the text), path, value and before (the text that leads up to it) of every candidate."""
     path = docs[path_col].cast("string") if path_col else F.lit(None).cast("string")
-    rows = docs.select(docs[id_col].cast("long").alias("id"), path.alias("path"), docs[text_col].alias("text"))
+    text = docs[text_col]
+    rows = docs.select(docs[id_col].cast("long").alias("id"), F.xxhash64(text).alias("text_key"), path.alias("path"), text.alias("text"))
 
     def place(value: Column, before: Column) -> Column:
         evidence = [before.rlike(x).alias(f"by_{i}") for i, x in enumerate((CREDENTIAL, ASSIGNED, QUOTED))]
@@ -75,10 +76,10 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     runs = F.zip_with(F.regexp_extract_all("text", F.lit(RUN), F.lit(2)), F.regexp_extract_all("text", F.lit(RUN), F.lit(1)), place)
     values = F.transform(F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(0)), assigned)
     # Equal values stand together, the place with the strongest evidence first; that one is kept.
-    rows = rows.select("id", "path", F.sort_array(F.concat(runs, values), asc=False).alias("places"))
+    rows = rows.select("id", "text_key", "path", F.sort_array(F.concat(runs, values), asc=False).alias("places"))
     places = F.col("places")
     kept = F.filter(places, lambda x, i: (x["value"] != "") & ((i == 0) | (x["value"] != F.get(places, i - 1)["value"])))
-    return rows.select("id", "path", F.inline(kept)).drop("by_0", "by_1", "by_2")
+    return rows.select("id", "text_key", "path", F.inline(kept)).drop("by_0", "by_1", "by_2")
 
 
 def _parts(value: Column) -> Column:
@@ -159,8 +160,13 @@ def find_secrets(
 
     ``labelled`` are known findings with id, path, value, before and secret (1.0 or 0.0).
     """
+    return _judged(spark, candidates(docs, id_col, text_col, path_col), labelled, threshold).drop("text_key")
+
+
+def _judged(spark: SparkSession, places: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
+    """The candidates with probability and secret."""
     folder = new_run_dir(spark, "secret-scan")
-    candidates(docs, id_col, text_col, path_col).write.parquet(f"{folder}/candidates")
+    places.write.parquet(f"{folder}/candidates")
     found = spark.read.parquet(f"{folder}/candidates")
     dictionary = F.array(*[F.lit(x) for x in common_parts(found)]).cast("array<string>")
     with_features(found, dictionary).write.parquet(f"{folder}/features")
@@ -187,7 +193,7 @@ def find_secrets(
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
     if labelled is None:
         scored = scored.withColumn("probability", F.coalesce(clear_label(), "probability"))
-    return scored.select("id", "path", "value", "probability", (F.col("probability") >= threshold).alias("secret"))
+    return scored.select("id", "text_key", "path", "value", "probability", (F.col("probability") >= threshold).alias("secret"))
 
 
 def _mask_value(text: Column, value: Column, mask: str) -> Column:
@@ -208,11 +214,11 @@ def _mask_value(text: Column, value: Column, mask: str) -> Column:
 
 def redact(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mask``; all rows and columns stay."""
-    secrets = find_secrets(spark, docs, id_col, text_col, path_col).where("secret")
-    # A document's own secrets, which its text bounds; longest first, so that none is cut by a shorter one inside it.
-    listed = secrets.groupBy(F.col("id").alias("_id")).agg(F.collect_set("value").alias("_values"))
+    secrets = _judged(spark, candidates(docs, id_col, text_col, path_col)).where("secret")
+    # A text's own secrets, whatever its identifier; longest first, so that none is cut by a shorter one inside it.
+    listed = secrets.groupBy(F.col("text_key").alias("_key")).agg(F.collect_set("value").alias("_values"))
     listed = listed.withColumn("_values", F.reverse(F.array_sort(F.transform("_values", lambda x: F.struct(F.length(x).alias("n"), x.alias("value"))))))
-    joined = docs.join(listed, docs[id_col] == listed["_id"], "left")
+    joined = docs.join(listed, F.xxhash64(docs[text_col]) == listed["_key"], "left")
     masked = F.aggregate("_values", docs[text_col], lambda text, x: _mask_value(text, x["value"], mask))
     text = F.when(F.col("_values").isNull(), docs[text_col]).otherwise(masked)
     return joined.select(*[text.alias(x) if x == text_col else docs[x] for x in docs.columns])

@@ -217,9 +217,12 @@ def test_a_value_is_judged_by_its_strongest_place(spark):
 def test_secrets_of_any_length_and_characters_are_masked(spark):
     rows = [(i, f"{prose(i)} extraordinarilylongword {x} {prose(i)}", "src") for i, x in enumerate(SECRETS)]
     rows += [(100 + i, f"In summer 12345 boats. {x} {prose(i)}", "src") for i, x in enumerate(ASSIGNED)]
+    rows += [(None, f"{prose(i)} {x}", None) for i, x in enumerate(SECRETS[:3])]
     rows += [(200, "password = None; token = get_token(); if token == other: pass", "src")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    texts = {x["doc_id"]: x["text"] for x in secret_scan.redact(spark, docs).collect()}
+    masked = secret_scan.redact(spark, docs).collect()
+    assert {x["text"] for x in masked if x["doc_id"] is None} == {f'{prose(i)} token = "[secret]"' for i in range(3)}
+    texts = {x["doc_id"]: x["text"] for x in masked}
     for i, (place, value) in enumerate(ASSIGNED.items()):
         assert texts[100 + i] == f"In summer 12345 boats. {place.replace(value, '[secret]')} {prose(i)}"
     assert texts[200] == rows[-1][1]
