@@ -9,8 +9,8 @@ batch and weighted by how often a text has them.
 
 The score is the winner's share of the likelihood per character, sharpened by a
 factor fitted on labelled texts that the models have not seen. These also give
-the highest cross-entropy that a text in a known language has; a text well
-beyond it is rejected.
+the cross-entropy that nearly all texts in a known language stay below; a text
+well beyond it is rejected. The fewer characters a text has, the wider is the margin.
 
 A text that is missing or has no letter is ``und`` with score 0 and is rejected.
 Ties go to the language that sorts first. Without any labelled text everything
@@ -32,6 +32,9 @@ from playmart.llm.arrow import mix, slices
 
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 EDGE = "\x01"  # stands for the blank on either side of a word
+# Margin of rejection in nats per character: for any text, and for one character. The latter is five standard
+# deviations of a character's cost, about 2 nats each, and shrinks with the root of the text's length.
+MARGIN, CHARACTER_MARGIN = 1.0, 10.0
 
 
 def letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -71,7 +74,7 @@ class LanguageModels:
     contexts: list[tuple[np.ndarray, np.ndarray]]
     unseen: float
     sharpness: float = 1.0
-    highest: float = float("inf")
+    usual: float = float("inf")
 
     def word_costs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy (nats, summed over characters) of each word in each language, and the number of characters."""
@@ -92,8 +95,8 @@ class LanguageModels:
         costs = np.stack([np.bincount(word, -log_p[:, i], len(words)) for i in range(len(self.languages))], axis=1)
         return costs, pc.utf8_length(words).to_numpy() + 1
 
-    def entropies(self, texts: pa.Array) -> np.ndarray:
-        """Cross-entropy per character of each text in each language; NaN where there is no letter."""
+    def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Cross-entropy per character of each text in each language, NaN where there is no letter, and the number of characters."""
         words, rows = letter_words(texts)
         total, size = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         if len(words):
@@ -104,17 +107,18 @@ class LanguageModels:
             for i in range(len(self.languages)):
                 total[:, i] = np.bincount(rows, costs[code, i], len(texts))
         with np.errstate(invalid="ignore", divide="ignore"):
-            return np.where(size[:, None] > 0, total / size[:, None], np.nan)
+            return np.where(size[:, None] > 0, total / size[:, None], np.nan), size
 
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language number (-1 for none), score and whether the text is rejected."""
-        cost = self.entropies(texts)
+        cost, size = self.entropies(texts)
         none = np.isnan(cost[:, 0])
         cost[none] = 0
         best = cost.argmin(axis=1)
         lowest = cost.min(axis=1)
         share = 1 / np.exp(-self.sharpness * (cost - lowest[:, None])).sum(axis=1)
-        return np.where(none, -1, best), np.where(none, 0.0, share), none | (lowest > self.highest)
+        highest = self.usual + MARGIN + CHARACTER_MARGIN / np.sqrt(np.maximum(size, 1))
+        return np.where(none, -1, best), np.where(none, 0.0, share), none | (lowest > highest)
 
 
 def count_grams(texts: pa.Array, order: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -215,8 +219,8 @@ def fit(
 
 
 def calibrate(models: LanguageModels, held: list[tuple[str, str]]) -> None:
-    """Fit the sharpness by likelihood, and the highest cross-entropy with a margin, on texts with known language."""
-    cost = models.entropies(pa.array([x for x, _ in held], pa.string()))
+    """Fit the sharpness by likelihood, and find the usual cross-entropy, on texts with known language."""
+    cost, _ = models.entropies(pa.array([x for x, _ in held], pa.string()))
     full = ~np.isnan(cost[:, 0])
     truth = np.array([models.languages.index(lang) for _, lang in held])[full]
     cost = cost[full]
@@ -226,8 +230,8 @@ def calibrate(models: LanguageModels, held: list[tuple[str, str]]) -> None:
     factors = 2.0 ** np.arange(-2, 9)
     loss = [np.log(np.exp(-x * (cost - cost.min(axis=1)[:, None])).sum(axis=1)).mean() + x * (own - cost.min(axis=1)).mean() for x in factors]
     models.sharpness = float(factors[int(np.argmin(loss))])
-    # Short texts vary most; the margin keeps clean ones that are stranger than any seen here.
-    models.highest = float(own.max() + (own.max() - np.median(own)) + 1.0)
+    # A quantile, and the best language's cost: a few odd or mislabelled texts do not move it.
+    models.usual = float(np.quantile(cost.min(axis=1), 0.99))
 
 
 def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -303,6 +303,17 @@ def test_languages_are_told_apart(spark):
     assert {x["doc_id"] for x in language_id.keep_identified(docs, models).collect()} == {i for i, _, _ in rows}
 
 
+def test_an_odd_text_does_not_widen_the_rejection():
+    import pyarrow as pa
+
+    models = language_id.train_models({"en": [prose(i) for i in range(200)]})
+    # One short labelled text in letters never seen.
+    language_id.calibrate(models, [*((prose(1000 + i), "en") for i in range(200)), ("жщ", "en")])
+    foreign = "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan " * 3
+    rejected = models.classify(pa.array([foreign, "mills", "a quiet harbour", prose(5000)]))[2]
+    assert rejected.tolist() == [True, False, False, False]
+
+
 def test_probabilities_sum_to_one():
     """The characters that can follow a known context share all probability but that of unseen ones."""
     import pyarrow as pa
