@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as the loader understands it: U+0009 to U+000D and U+0020.
-WHITESPACE_ONLY = r"^[\t\n\x0B\f\r ]+$"
+WHITESPACE = "\t\n\x0b\f\r "
 
 # A run of well-formed UTF-8 sequences (no overlongs, no surrogates, nothing
 # above U+10FFFF) followed by one byte that cannot start or continue such a
@@ -19,14 +19,9 @@ INVALID_UTF8_BYTE = (
 )
 
 
-def empty_as_null(c: Column) -> Column:
-    """Empty text becomes NULL; everything else is unchanged."""
-    return F.nullif(c, F.lit(""))
-
-
 def blanks_as_null(c: Column) -> Column:
     """Empty or white-space-only text becomes NULL; other text is kept untrimmed."""
-    return F.when((c != F.lit("")) & ~c.rlike(WHITESPACE_ONLY), c)
+    return F.when(F.ltrim(c, F.lit(WHITESPACE)) != F.lit(""), c)
 
 
 def is_empty(c: Column) -> Column:
@@ -35,7 +30,7 @@ def is_empty(c: Column) -> Column:
 
 def is_blank(c: Column) -> Column:
     """Non-empty text made only of white space."""
-    return c.rlike(WHITESPACE_ONLY)
+    return (c != F.lit("")) & (F.ltrim(c, F.lit(WHITESPACE)) == F.lit(""))
 
 
 def repair_utf8_bytes(raw: Column, char: str = "^") -> Column:
@@ -61,8 +56,3 @@ def count_invalid_utf8_bytes(raw: Column) -> Column:
     # NUL bytes already in the input are not counted as replacements.
     n = nuls(marked) - nuls(latin)
     return F.when(F.is_valid_utf8(raw.cast("string")), F.lit(0)).otherwise(n).cast("long")
-
-
-def utf8_bytes(c: Column) -> Column:
-    """Length of text in UTF-8 bytes."""
-    return F.octet_length(c)

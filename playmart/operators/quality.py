@@ -1,19 +1,26 @@
 """Typing and validation of loaded values against a table spec.
 
-Every check of a row runs in one projection: the raw values are cleaned
-(empty or white-space-only text becomes NULL), cast to the declared types with
-``try_cast``, and judged against the NOT NULL rules and the declared UTF-8 byte
-widths. Each row carries an array of its violations, so splitting staged rows
-from quarantined ones is a filter, not another pass over the data.
+The raw values of a row are cleaned (empty or white-space-only text becomes
+NULL), cast to the declared types with ``try_cast``, and judged against the NOT
+NULL rules and the declared UTF-8 byte widths. Each row carries an array of its
+violations, so splitting staged rows from quarantined ones is a filter.
+
+Such a filter must not reach the expressions behind the columns: the optimizer
+would copy all of them into it and compute every value many times.
+``computed_once`` keeps the two apart.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.text import blanks_as_null
+from playmart.specs import Column as SpecColumn
 from playmart.specs import TableSpec
 
 VIOLATION = "struct<column_name:string,rule:string,raw_value:string,n_bytes:int,max_bytes:int>"
@@ -25,7 +32,13 @@ def float_text(c: Column) -> Column:
     dec = c.try_cast(T.DecimalType(38, 9)).cast("string")
     trimmed = F.regexp_replace(dec, "0+$", "")
     fixed = F.when(F.endswith(trimmed, F.lit(".")), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(dec.isNull(), c.cast("string")).otherwise(fixed)
+    whole = c.try_cast("long")
+    return (
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when((F.abs(c) < F.lit(1e15)) & (whole == c), F.concat(whole.cast("string"), F.lit(".0")))
+        .when(dec.isNull(), c.cast("string"))
+        .otherwise(fixed)
+    )
 
 
 def _violation(name: str, rule: str, raw: Column, n_bytes: Column | None = None, max_bytes: int | None = None) -> Column:
@@ -58,17 +71,22 @@ def typed_value(clean: Column, raw_type: T.DataType, target: T.DataType) -> Colu
     return clean.try_cast(target)
 
 
-def coerce_and_check(df: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
-    """Type the spec's columns and attach ``violations`` (array of structs, empty when clean).
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with each column computed once per row, whatever filters follow.
+
+    A row goes through a one-element array, which no filter on its fields can cross.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def typed_values(df: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
+    """``keep``, and for each column of the spec its cleaned text ``_c_<name>`` and its typed value.
 
     ``df`` holds ``keep`` columns plus one raw column per spec column (by name);
     a spec column missing from ``df`` is NULL. The identity column is skipped.
-    Cleaning, casting and checking are three projections over named columns,
-    so every value is computed once per row inside generated code.
     """
     schema = {f.name: f.dataType for f in df.schema.fields}
-    cols = [c for c in spec.columns if c.name != spec.identity]
-    required = set(spec.required)
+    cols = _loaded(spec)
     cleaned = df.select(
         *[F.col(k) for k in keep],
         *[
@@ -76,23 +94,58 @@ def coerce_and_check(df: DataFrame, spec: TableSpec, keep: list[str]) -> DataFra
             for c in cols
         ],
     )
-    typed = cleaned.select(
+    return cleaned.select(
         *[F.col(k) for k in keep],
         *[F.col(f"_c_{c.name}") for c in cols],
         *[typed_value(F.col(f"_c_{c.name}"), schema.get(c.name, T.NullType()), c.dtype).alias(c.name) for c in cols],
     )
-    checks = []
-    for c in cols:
+
+
+def _loaded(spec: TableSpec) -> list[SpecColumn]:
+    return [c for c in spec.columns if c.name != spec.identity]
+
+
+def rules(spec: TableSpec) -> list[tuple[Column, Column]]:
+    """For each rule of a table: when a row of typed values breaks it, and the violation's description."""
+    found = []
+    for c in _loaded(spec):
         clean, value = F.col(f"_c_{c.name}"), F.col(f"`{c.name}`")
-        if c.name in required:
-            checks.append(F.when(clean.isNull(), _violation(c.name, "not_null", clean)))
+        if c.name in spec.required:
+            found.append((clean.isNull(), _violation(c.name, "not_null", clean)))
         if not isinstance(c.dtype, T.StringType):
-            checks.append(F.when(clean.isNotNull() & value.isNull(), _violation(c.name, "type", clean)))
+            found.append((clean.isNotNull() & value.isNull(), _violation(c.name, "type", clean)))
         if c.max_bytes:
-            nb = F.octet_length(value)
-            checks.append(F.when(nb > F.lit(c.max_bytes), _violation(c.name, "max_bytes", value, nb, c.max_bytes)))
-    violations = F.array_compact(F.array(*checks)).cast(f"array<{VIOLATION}>")
-    return typed.select(*[F.col(k) for k in keep], *[F.col(f"`{c.name}`") for c in cols], violations.alias("violations"))
+            n = F.octet_length(value)
+            found.append((F.coalesce(n > F.lit(c.max_bytes), F.lit(False)), _violation(c.name, "max_bytes", value, n, c.max_bytes)))
+    return found
+
+
+def coerce_and_check(df: DataFrame, spec: TableSpec, keep: list[str], describe: str | None = None) -> DataFrame:
+    """Type the spec's columns and attach ``violations`` (array of structs, empty when clean).
+
+    Of rows with violations, the column ``describe`` (a struct) is kept as JSON text in ``content``.
+    """
+    typed, found = typed_values(df, spec, [*keep, *([describe] if describe else [])]), rules(spec)
+    broken = reduce(or_, [condition for condition, _ in found])
+    # Few rows fail, so only theirs are described.
+    kind = f"array<{VIOLATION}>"
+    described = F.array_compact(F.array(*[F.when(condition, violation) for condition, violation in found]))
+    violations = F.when(broken, described.cast(kind)).otherwise(F.array().cast(kind))
+    return computed_once(
+        typed.select(
+            *keep,
+            *[F.col(f"`{c.name}`") for c in _loaded(spec)],
+            violations.alias("violations"),
+            *([F.when(broken, F.to_json(describe)).alias("content")] if describe else []),
+        )
+    )
+
+
+def coerce_valid(df: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
+    """The typed rows that break no rule: ``passed`` of ``coerce_and_check``, without describing what others broke."""
+    broken = reduce(or_, [condition for condition, _ in rules(spec)])
+    typed = typed_values(df, spec, keep).select(*keep, *[F.col(f"`{c.name}`") for c in _loaded(spec)], broken.alias("_broken"))
+    return computed_once(typed).where(~F.col("_broken")).drop("_broken")
 
 
 def passed(checked: DataFrame) -> DataFrame:
@@ -128,8 +181,3 @@ def split_not_null(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFr
     for c in columns:
         cond = cond & F.col(c).isNotNull()
     return df.where(cond), check_not_null(df, columns)
-
-
-def audit_primary_key(df: DataFrame, key: str) -> DataFrame:
-    """Key values that occur on more than one row, with their row count."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.time import epoch_ms_to_timestamp
 from playmart.operators.identity import assign_identity
-from playmart.operators.quality import coerce_and_check, failed, passed, rule_names
+from playmart.operators.quality import coerce_and_check, coerce_valid, failed, passed, rule_names
 from playmart.sources.event_log import LINE_KEY, apply_field_mapping, distinct_lines, mapped_value
 from playmart.sources.song_files import parse_lines, scan_song_files, SONG_KEYS, field_text
 from playmart.specs import EVENT_TARGETS, STAGING_EVENTS, STAGING_SONGS
@@ -21,16 +21,22 @@ SONG_LINE_KEY = ["path", "line_no"]
 DEFAULT_MAPPING = "log_paths"
 
 
-def check_events(listen_events: DataFrame, paths: list[str], repeats: bool = False) -> DataFrame:
-    """Log lines, mapped and typed, each with its violations and its content as JSON.
+def valid_events(listen_events: DataFrame, paths: list[str], repeats: bool = False) -> DataFrame:
+    """Log lines, mapped and typed, that pass every staging rule, with their position (no id).
 
     A line delivered twice counts once. ``repeats`` keeps such copies, which saves
     the exchange of whole lines where the result is made distinct later anyway.
     """
     lines = listen_events if repeats else distinct_lines(listen_events)
+    return coerce_valid(apply_field_mapping(lines, paths), STAGING_EVENTS, LINE_KEY)
+
+
+def check_events(listen_events: DataFrame, paths: list[str]) -> DataFrame:
+    """Distinct log lines, mapped and typed, each with its violations; failing ones with their content as JSON."""
+    lines = distinct_lines(listen_events)
     fields = [F.col(f"`{c}`") for c in listen_events.columns if c not in LINE_KEY]
-    lines = lines.withColumn("content", F.to_json(F.struct(*fields)))
-    return coerce_and_check(apply_field_mapping(lines, paths, [*LINE_KEY, "content"]), STAGING_EVENTS, [*LINE_KEY, "content"])
+    lines = lines.withColumn("_line", F.struct(*fields))
+    return coerce_and_check(apply_field_mapping(lines, paths, [*LINE_KEY, "_line"]), STAGING_EVENTS, LINE_KEY, describe="_line")
 
 
 def admitted_events(checked_events: DataFrame) -> DataFrame:
@@ -111,13 +117,14 @@ def staging_songs_rows(staged: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(checked: DataFrame, source: str) -> DataFrame:
-    """Every line of a source that failed validation, with its sorted rule names and its content."""
+    """Every line of a source that failed validation, with the rules and columns it broke and its content."""
     file, content = ("log_file", "content") if source == "listen_events" else ("path", "_line")
     return failed(checked).select(
         F.lit(source).alias("source"),
         F.col(file).alias("file"),
         F.col("line_no").cast("long").alias("line_no"),
         rule_names(F.col("violations")).alias("rules"),
+        F.array_sort(F.array_distinct(F.array_compact(F.col("violations.column_name")))).alias("broken_columns"),
         F.col(content).alias("content"),
     )
 

@@ -1,8 +1,9 @@
 """Builders of the star schema: the songplays fact and four dimensions.
 
-Each builder is a pure DataFrame transformation over staged rows. It returns
-a ``Split``: the rows that satisfy the target table's NOT NULL rules, and the
-rows set aside (with the columns they broke) so a caller can store them apart.
+For each table, one function forms its distinct rows from staged ones, and
+another splits them into a ``Split``: the rows that satisfy the table's rules, and
+the rows set aside, with the columns they broke, so a caller can store them apart.
+A caller that stores both stores the distinct rows first, and computes them once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from playmart.functions.time import calendar_parts, epoch_ms_to_timestamp
 from playmart.operators.identity import assign_identity
 from playmart.operators.quality import split_not_null
-from playmart.specs import ARTISTS, SONGPLAYS, SONGPLAY_ORDER, SONGS, TIME, USERS
+from playmart.specs import ARTISTS, SONGPLAYS, SONGPLAY_ORDER, SONGS, TIME, USERS, TableSpec
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,8 @@ class Split:
     rejected: DataFrame
 
 
-def _split(rows: DataFrame, spec) -> Split:
+def split_rows(rows: DataFrame, spec: TableSpec) -> Split:
+    """Rows that satisfy the NOT NULL rules of a table, and the others."""
     kept, rejected = split_not_null(rows, [c for c in spec.required if c in rows.columns])
     return Split(kept, rejected)
 
@@ -47,23 +49,20 @@ def play_columns(plays: DataFrame, extra: list[str] = ()) -> DataFrame:
 def match_songs(plays: DataFrame, songs: DataFrame, match_artist: bool = False) -> DataFrame:
     """Left-join plays to song records on exact title (and artist name when asked).
 
-    ``songs`` needs title, artist_name, artist_id and song_id. Plays whose match
-    key is NULL can match nothing; they bypass the join so that they never
-    gather in one shuffle partition.
+    ``songs`` needs title, artist_name, artist_id and song_id. A second key is 0
+    on both sides for values that can match. Plays without a title have a hash
+    there, which spreads them over all tasks of the join.
     """
     keys = ["title", "artist_name"] if match_artist else ["title"]
-    right = songs.select(*keys, "artist_id", "song_id")
-    cond = plays["song"] == right["title"]
-    null_key = F.col("song").isNull()
+    matchable = plays["song"].isNotNull()
     if match_artist:
-        cond = cond & (plays["artist"] == right["artist_name"])
-        null_key = null_key | F.col("artist").isNull()
-    matchable = plays.where(~null_key)
-    joined = matchable.join(right, cond, "left").select(*plays.columns, "artist_id", "song_id")
-    unmatched = plays.where(null_key).select(
-        *plays.columns, F.lit(None).cast("string").alias("artist_id"), F.lit(None).cast("string").alias("song_id")
-    )
-    return joined.unionByName(unmatched)
+        matchable = matchable & plays["artist"].isNotNull()
+    right = songs.select(*keys, "artist_id", "song_id", F.when(F.col("title").isNotNull(), F.lit(0).cast("long")).alias("_at"))
+    left = plays.withColumn("_spread", F.when(matchable, F.lit(0).cast("long")).otherwise(F.xxhash64(*plays.columns)))
+    cond = (left["song"] == right["title"]) & (left["_spread"] == right["_at"])
+    if match_artist:
+        cond = cond & (left["artist"] == right["artist_name"])
+    return left.join(right, cond, "left").select(*plays.columns, "artist_id", "song_id")
 
 
 def songplay_tuples(plays: DataFrame, songs: DataFrame, match_artist: bool = False, batch_col: str | None = None) -> DataFrame:
@@ -93,44 +92,54 @@ def build_songplays(plays: DataFrame, songs: DataFrame, match_artist: bool = Fal
 
 def number_songplays(tuples: DataFrame, seed=0) -> Split:
     """The fact from its distinct tuples; ids go to the rows that are kept."""
-    split = _split(tuples, SONGPLAYS)
+    split = split_rows(tuples, SONGPLAYS)
     return Split(with_songplay_ids(split.kept, seed), split.rejected)
 
 
-def build_users(plays: DataFrame) -> Split:
+def user_rows(plays: DataFrame) -> DataFrame:
     """Distinct (user_id, first_name, last_name, gender, level) over plays."""
-    rows = plays.select(
+    return plays.select(
         F.col("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         "gender",
         "level",
     ).distinct()
-    return _split(rows, USERS)
+
+
+def build_users(plays: DataFrame) -> Split:
+    return split_rows(user_rows(plays), USERS)
+
+
+def song_rows(staged_songs: DataFrame) -> DataFrame:
+    """Distinct (song_id, title, artist_id, year, duration); year as staged, 0 kept."""
+    return staged_songs.select(*SONGS.names).distinct()
+
+
+def split_songs(rows: DataFrame) -> Split:
+    """Songs with the year as smallint; a year that doesn't fit sets the row aside."""
+    fits = F.col("year").isNull() | F.col("year").try_cast("smallint").isNotNull()
+    split = split_rows(rows.where(fits).withColumn("year", F.col("year").cast("smallint")), SONGS)
+    return Split(split.kept, split.rejected.unionByName(rows.where(~fits).withColumn("null_columns", F.array(F.lit("year")))))
 
 
 def build_songs(staged_songs: DataFrame) -> Split:
-    """Distinct (song_id, title, artist_id, year, duration); year as smallint, 0 kept."""
-    rows = staged_songs.select(
-        "song_id", "title", "artist_id", F.col("year").alias("_year_int"), "duration"
-    ).distinct()
-    rows = rows.withColumn("year", F.col("_year_int").try_cast("smallint"))
-    bad_year = F.col("_year_int").isNotNull() & F.col("year").isNull()
-    split = _split(rows.where(~bad_year).select(*SONGS.names), SONGS)
-    overflow = rows.where(bad_year).select(*SONGS.names).withColumn("null_columns", F.array(F.lit("year")))
-    return Split(split.kept, split.rejected.unionByName(overflow))
+    return split_songs(song_rows(staged_songs))
 
 
-def build_artists(staged_songs: DataFrame) -> Split:
+def artist_rows(staged_songs: DataFrame) -> DataFrame:
     """Distinct (artist_id, name, location, latitude, longitude) over song records."""
-    rows = staged_songs.select(
+    return staged_songs.select(
         "artist_id",
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"),
     ).distinct()
-    return _split(rows, ARTISTS)
+
+
+def build_artists(staged_songs: DataFrame) -> Split:
+    return split_rows(artist_rows(staged_songs), ARTISTS)
 
 
 def time_rows(start_times: DataFrame) -> DataFrame:
@@ -139,7 +148,10 @@ def time_rows(start_times: DataFrame) -> DataFrame:
     return start_times.select("start_time", *[v.alias(k) for k, v in parts.items()])
 
 
+def play_seconds(plays: DataFrame) -> DataFrame:
+    """The time table's row of each distinct second in which a play began."""
+    return time_rows(plays.select(epoch_ms_to_timestamp(F.col("ts")).alias("start_time")).distinct())
+
+
 def build_time(plays: DataFrame) -> Split:
-    """One row per distinct second in which a play began."""
-    seconds = plays.select(epoch_ms_to_timestamp(F.col("ts")).alias("start_time")).distinct()
-    return _split(time_rows(seconds), TIME)
+    return split_rows(play_seconds(plays), TIME)

@@ -37,7 +37,7 @@ class Load:
 
     @cached_property
     def admitted(self) -> DataFrame:
-        return staging.admitted_events(self.checked_events)
+        return staging.valid_events(self.sources.listen_events, self.field_paths)
 
     @cached_property
     def plays(self) -> DataFrame:
@@ -51,7 +51,7 @@ class Load:
 
     def _plays(self, repeats: bool) -> DataFrame:
         lines = staging.logged_plays(self.sources.listen_events, self.field_paths)
-        return staging.admitted_events(staging.check_events(lines, self.field_paths, repeats))
+        return staging.valid_events(lines, self.field_paths, repeats)
 
     @cached_property
     def song_lines(self) -> DataFrame:
