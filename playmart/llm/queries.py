@@ -6,6 +6,8 @@ whole table and returns one row per document, page or piece.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,16 @@ from playmart.llm import (
     language_id,
     near_dedup,
     packing,
+    passages,
     quality_rules,
     secret_scan,
     sharding,
     token_files,
+    vector_codes,
     warc,
+    whitening,
 )
-from playmart.session import new_run_dir
+from playmart.session import materialize, new_run_dir
 
 
 def documents(spark: SparkSession, source: str) -> DataFrame:
@@ -98,3 +103,57 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     docs = documents(spark, source)
     field = quality_rules.fit(docs, spark.read.parquet(f"{source}/labels.parquet"))
     return quality_rules.judge(docs, field).withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, source: str, components: int = 32) -> DataFrame:
+    """Every complete embedding in whitened coordinates, one row for each component.
+
+    ``deviation`` is NULL where it exceeds a long integer.
+    """
+    embeddings = spark.read.parquet(f"{source}/embeddings.parquet")
+    fitted = whitening.fit(embeddings)
+    if fitted is None:
+        return spark.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        )
+    explained = F.array(*[F.lit(float(x / fitted.total) if fitted.total else 0.0) for x in fitted.values[:components]])
+    error = whitening.identity_error(embeddings, fitted, components)
+    rows = whitening.whiten(embeddings, fitted, components).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The code of every complete embedding, its squared error, and the error of all embeddings with its label."""
+    found = vector_codes.compress(spark, spark.read.parquet(f"{source}/embeddings.parquet"))
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    rows = materialize(found.rows, "vector-codes")
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.array_join(F.transform("code", lambda x: F.lpad(F.hex(x), 2, "0")), "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def unrepeated_texts(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 100 bytes or more, and the digest of the rest."""
+    found = passages.remove_repeats(documents(spark, source))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
