@@ -11,7 +11,8 @@ compared with two hubs first: one drawn anew in each band, and the one that
 shares buckets with the most nodes, which is the text that many others were
 copied from. That links large groups without forming their pairs. Afterwards only nodes that share a bucket but
 not yet a component are compared pair by pair, in blocks, so no link between components is
-lost: two documents end in one component exactly if a chain of candidate pairs at
+lost. For these nodes a longer sketch, of the lowest bit of 4096 minima, tells links from
+the many pairs that fall just short of one. So two documents end in one component exactly if a chain of candidate pairs at
 the threshold connects them. At the threshold itself a pair is a candidate with
 probability 1 - 5e-6, and above it nearly always.
 
@@ -47,6 +48,9 @@ ONES = sum(1 << (BITS * k) for k in range(GROUPS))
 # Five standard deviations of the estimate below the threshold, for 256 groups of four bits.
 ESTIMATE_MARGIN = 0.145
 BLOCK = 512
+# The longer sketch: one bit of each minimum, and five standard deviations of its estimate at the threshold.
+SKETCH = 4096
+SKETCH_MARGIN = 0.052
 MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -94,6 +98,22 @@ def signatures(sets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys.view(np.int64), packed.view(np.int64)
 
 
+def sketches(texts: DataFrame) -> DataFrame:
+    """The lowest bits of many minima of each text's set, for rows (node, text)."""
+    factors = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets, starts = shingle_sets(batch["text"])
+            minima = np.empty((batch.num_rows, SKETCH), np.uint64)
+            for k, factor in enumerate(factors):
+                minima[:, k] = np.minimum.reduceat(sets * factor, starts[:-1])
+            bits = np.packbits((mix(minima) & np.uint64(1)).astype(bool), axis=1)
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(map(bytes, bits), pa.binary())], ["node", "sketch"])
+
+    return texts.mapInArrow(run, "node string, sketch binary")
+
+
 SIGNED = "id long, place long, n_shingles long, node string, bands array<long>, bits array<long>"
 
 
@@ -136,21 +156,21 @@ def estimated_similarity(a: str, b: str) -> Column:
 
 
 def similar_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes in one bucket but different components whose signatures allow a link.
+    """Pairs (a, b) of nodes in one bucket but different components whose sketches allow a link.
 
-    ``rows`` has bucket, node, component, n and bits. A bucket is dealt out in
+    ``rows`` has bucket, node, component, n and sketch. A bucket is dealt out in
     blocks; a task compares two blocks at a time and returns the promising pairs only.
     """
     blocks = F.ceil(F.col("members") / BLOCK)
     counted = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"))
     dealt = rows.join(counted, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    dealt = dealt.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "component", "n", "bits")
+    dealt = dealt.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "component", "n", "sketch")
     key = ["bucket", "i", "j"]
 
     def compare(part: pa.Table) -> Iterator[tuple[str, str]]:
         """Promising pairs of one pair of blocks."""
-        bits = np.array(part["bits"].to_pylist(), np.int64).view(np.uint64)
+        bits = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint64).reshape(part.num_rows, -1)
         n, block = part["n"].to_numpy(), part["block"].to_numpy()
         node, component = part["node"].to_pylist(), part["component"].combine_chunks().dictionary_encode().indices.to_numpy()
         across = part["i"][0].as_py() != part["j"][0].as_py()
@@ -160,12 +180,9 @@ def similar_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
             if across:
                 may &= block[rest] != block[x]
             at = np.flatnonzero(may) + x + 1
-            either = bits[at] ^ bits[x]
-            either |= either >> np.uint64(2)
-            either |= either >> np.uint64(1)
-            different = np.bitwise_count(either & np.uint64(ONES)).sum(axis=1)
-            share = (1 - different / HASHES - 1 / 2**BITS) / (1 - 1 / 2**BITS)
-            for y in at[share >= percent / 100 - ESTIMATE_MARGIN]:
+            # Of the bits of different minima, half are equal by chance.
+            share = 1 - 2 * np.bitwise_count(bits[at] ^ bits[x]).sum(axis=1, dtype=np.int64) / SKETCH
+            for y in at[share >= percent / 100 - SKETCH_MARGIN]:
                 yield min(node[x], node[y]), max(node[x], node[y])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,7 +307,9 @@ def grouped(spark: SparkSession, rows: DataFrame, percent: int = 75) -> DataFram
     # Buckets that still hold several components: compare across components only.
     labelled = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     open_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = labelled.join(stored(open_buckets.select("bucket")), "bucket").join(signature, "node")
+    rest = stored(labelled.join(stored(open_buckets.select("bucket")), "bucket"))
+    sketched = stored(sketches(texts.join(rest.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])))
+    rest = rest.join(signature.select("node", "n"), "node").join(sketched, "node")
     across = stored(similar_in_blocks(rest, percent).join(to_hub, ["a", "b"], "left_anti"))
     if not across.isEmpty():
         more = stored(linked(across, with_text(across), percent))
