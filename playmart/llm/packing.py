@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.arrow import slices, tokenizer_file
-from playmart.llm.encoding import chunk_encoder
+from playmart.llm.encoding import text_encoder
 from playmart.session import new_run_dir
 
 PIECES = "id long, piece int, start long, length long, ids_crc32 long, ids binary, bin long, offset long"
@@ -72,11 +72,11 @@ def tokenised(docs: DataFrame, id_col: str, text_col: str, path: str, capacity:
     """The pieces of all documents, each in a sequence of its own task."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bins = chunk_encoder(path), OpenBins(capacity, _first_bin(0))
+        encoder, bins = text_encoder(path), OpenBins(capacity, _first_bin(0))
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches, "text"):
             rows = []
-            for key, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+            for key, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"])):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.arrow import slices, tokenizer_file
-from playmart.llm.encoding import chunk_encoder
+from playmart.llm.encoding import text_encoder
 from playmart.llm.storage import new_file, open_file
 
 # Magic numbers of the Zstandard seekable format: skippable frames and the end of the seek table.
@@ -107,13 +107,13 @@ def write_token_files(
     path = tokenizer or tokenizer_file("byte_bpe_50k.json", None)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = chunk_encoder(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(path), np.array([end_id], "<u4").tobytes()
         part, writer, tokens = TaskContext.get().partitionId(), None, 0
         for batch in slices(batches, "text"):
             if writer is None:
                 name, stream = new_file(f"{folder}/data", f"part-{part:06d}")
                 writer = TokenFileWriter(stream)
-            for key, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+            for key, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"])):
                 writer.add(key, ids + end)
                 tokens += len(ids) // 4 + 1
         if writer is not None:
