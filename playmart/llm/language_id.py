@@ -14,7 +14,8 @@ well beyond it is rejected. The fewer characters a text has, the wider is the ma
 
 A text that is missing or has no letter is ``und`` with score 0 and is rejected.
 Ties go to the language that sorts first. Without any labelled text everything
-is ``und``. Only the named columns are read.
+is ``und``, and ``keep_identified`` keeps all documents, as nothing can be told about
+them. Only the named columns are read.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.arrow import mix, slices
+from playmart.session import materialize
 
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
+WORDS_AT_ONCE = 20_000
 EDGE = "\x01"  # stands for the blank on either side of a word
 # Margin of rejection in nats per character: for any text, and for one character. The latter is five standard
 # deviations of a character's cost, about 2 nats each, and shrinks with the root of the text's length.
@@ -101,7 +104,11 @@ class LanguageModels:
         total, size = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         if len(words):
             coded = words.dictionary_encode()
-            costs, lengths = self.word_costs(coded.dictionary)
+            portions = [self.word_costs(coded.dictionary[at : at + WORDS_AT_ONCE]) for at in range(0, len(coded.dictionary), WORDS_AT_ONCE)]
+            costs, lengths = (np.concatenate(x) for x in zip(*portions))
+            # Marks alone, such as the one that colours an emoji, are no word of any language.
+            lettered = pc.match_substring_regex(coded.dictionary, r"\pL").to_numpy(zero_copy_only=False)
+            costs, lengths = costs * lettered[:, None], lengths * lettered
             code = coded.indices.to_numpy()
             size = np.bincount(rows, lengths[code], len(texts))
             for i in range(len(self.languages)):
@@ -170,12 +177,12 @@ def train_models(texts: dict[str, list[str]], order: int = 4, discount: float =
     return models
 
 
-def _interpolate(models: LanguageModels, texts: dict[str, list[str]], words_at_once: int = 20_000) -> None:
+def _interpolate(models: LanguageModels, texts: dict[str, list[str]]) -> None:
     """Turn each n-gram's direct probability into the log of its sum with the weighted lower order."""
     seen = pc.unique(letter_words(pa.array([x for part in texts.values() for x in part], pa.string()))[0])
     final = [values.copy() for _, values in models.grams]
-    for first in range(0, len(seen), words_at_once):
-        points, word = characters(seen[first : first + words_at_once])
+    for first in range(0, len(seen), WORDS_AT_ONCE):
+        points, word = characters(seen[first : first + WORDS_AT_ONCE])
         log_p = np.full((len(points), len(models.languages)), models.unseen)
         for order, ((keys, values), (outer, weights)) in enumerate(zip(models.grams, models.contexts), 1):
             hashes, context, ends = gram_hashes(points, word, order)
@@ -252,13 +259,18 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that are rejected; all columns stay."""
-    shared, at = docs.sparkSession.sparkContext.broadcast(models), docs.columns.index(text_col)
+    """``docs``, which must be read from files, without the rows that are rejected; all columns stay.
+
+    Only the places of rejected rows come back from the tasks that judge them.
+    """
+    if not models.languages:
+        return docs
+    shared, meta = docs.sparkSession.sparkContext.broadcast(models), docs.metadataColumn("_metadata")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not shared.value.languages:
-            return
-        for batch in slices(batches, text_col):
-            yield batch.filter(pa.array(~shared.value.classify(batch.column(at))[2]))
+        for batch in slices(batches, "text"):
+            yield batch.select(["_file", "_row"]).filter(pa.array(shared.value.classify(batch["text"])[2]))
 
-    return docs.mapInArrow(run, docs.schema)
+    rows = docs.select(meta["file_path"].alias("_file"), meta["row_index"].alias("_row"), docs[text_col].alias("text"))
+    rejected = materialize(rows.mapInArrow(run, "_file string, _row long"), "unknown-languages")
+    return docs.join(rejected, (meta["file_path"] == rejected["_file"]) & (meta["row_index"] == rejected["_row"]), "left_anti")

@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ from playmart.llm import (
     sharding,
     token_files,
 )
-from playmart.llm.encoding import ChunkEncoder
-from playmart.session import new_run_dir
+from playmart.llm.encoding import library_encoder, text_encoder
+from playmart.session import materialize, new_run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, _id int"
 WORDS = "the river runs past old stone mills and carries boats of grain down to a quiet harbour each autumn".split()
@@ -229,12 +230,13 @@ def test_secrets_of_any_length_and_characters_are_masked(spark):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_chunks_give_the_library_s_ids(name):
-    encoder, draw = ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(3)
+def test_encoders_give_the_library_s_ids(name):
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(3)
     texts = ["".join(draw.choices("ab'sSΣİ \n\t.,1²éÉ́漢🙂!<|>\x1c\0 ", k=draw.randint(0, 30))) for _ in range(3000)]
     texts += ["It's  here\n\n now ", "a   b", " <|endoftext|> x", prose(1)]
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == encoder.whole.encode(text, add_special_tokens=False).ids, repr(text)
+    whole = library_encoder(path)
+    for text, ids in zip(texts, text_encoder(path).encode(pa.array(texts))):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_packing_is_gapless_tight_and_complete(spark, docs):
@@ -243,10 +245,10 @@ def test_packing_is_gapless_tight_and_complete(spark, docs):
         x = x.sort_values("offset")
         assert (x["offset"] == x["length"].cumsum() - x["length"]).all() and x["length"].sum() <= 64
     assert packed["sequence_id"].nunique() <= 1.02 * packed["length"].sum() / 64 + 2
-    encoder = ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = text_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for key in (0, 21, 22, 26):
         pieces = packed[packed["id"] == key].sort_values("piece")
-        assert b"".join(pieces["ids"]) == encoder.encode([TEXTS[key]])[0] + b"\1\0\0\0"
+        assert b"".join(pieces["ids"]) == encoder.encode(pa.array([TEXTS[key]], pa.string()))[0] + b"\1\0\0\0"
         assert (pieces["length"].iloc[:-1] == 64).all()
 
 
@@ -295,12 +297,15 @@ def test_languages_are_told_apart(spark):
     other = "der alte fluss zieht an mühlen vorbei und trägt schiffe voller korn hinab zum stillen hafen".split()
     rows = [(i, prose(i), "en") for i in range(60)] + [(100 + i, " ".join(random.Random(i).choices(other, k=60)), "de") for i in range(60)]
     odd = [(300, None, "en"), (301, "12 !", "en"), (302, "", None)]
-    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    odd += [(303, "❤️ 12", "en"), (304, "\u0301", "en")]
+    docs = materialize(spark.createDataFrame(rows + odd, "doc_id long, text string, lang string"), "test-languages")
     models = language_id.fit(docs.where("doc_id % 3 > 0"))
     found = {x["id"]: x for x in language_id.identify(docs, models).collect()}
     assert all(found[i]["lang"] == lang and not found[i]["rejected"] for i, _, lang in rows)
     assert all(found[i]["lang"] == "und" and found[i]["score"] == 0 for i, _, _ in odd)
     assert {x["doc_id"] for x in language_id.keep_identified(docs, models).collect()} == {i for i, _, _ in rows}
+    untaught = language_id.fit(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert language_id.keep_identified(docs, untaught).count() == len(rows + odd)
 
 
 def test_an_odd_text_does_not_widen_the_rejection():
@@ -314,14 +319,43 @@ def test_an_odd_text_does_not_widen_the_rejection():
     assert rejected.tolist() == [True, False, False, False]
 
 
-def test_probabilities_sum_to_one():
-    """The characters that can follow a known context share all probability but that of unseen ones."""
-    import pyarrow as pa
-
-    models = language_id.train_models({"x": ["abab abba baba aabb"] * 5}, order=3, alphabet=1000)
-    follow = ["a", "b"]
-    costs = [models.word_costs(pa.array([f"ab{x}"]))[0][0, 0] for x in follow]
-    assert all(np.isfinite(costs)) and min(costs) > 0
+def plain_cost(words, word, order, discount, alphabet):
+    """Interpolated Kneser-Ney by its definition; ``^`` stands for the blank on either side of a word."""
+    counts = [{} for _ in range(order + 1)]
+    for n in range(1, order + 1):
+        before = {}
+        for number, x in enumerate(words):
+            x = f"^{x}^"
+            for i in range(len(x) - n + 1):
+                # Below the highest order, a sequence counts once for each character before it.
+                key = number, i
+                if n < order and i:
+                    key = x[i - 1]
+                elif n == 1 and n < order:
+                    key = None
+                before.setdefault(x[i : i + n], set()).add(key)
+        counts[n] = {gram: max(1, len(keys - {None})) for gram, keys in before.items()}
+
+    def probability(context, c):
+        if context is None:
+            return 1 / alphabet
+        lower = probability(context[1:] if context else None, c)
+        follow = {gram: n for gram, n in counts[len(context) + 1].items() if gram[:-1] == context}
+        if not follow:
+            return lower
+        total = sum(follow.values())
+        return max(0, follow.get(context + c, 0) - discount) / total + discount * len(follow) / total * lower
+
+    x = f"^{word}^"
+    return -sum(np.log(probability(x[max(0, i - order + 1) : i], x[i])) for i in range(1, len(x)))
+
+
+def test_costs_follow_from_the_definition():
+    text = "abab abba baba aabb abba cab"
+    models = language_id.train_models({"x": [text]}, order=3, discount=0.75, alphabet=1000)
+    words = ["abba", "ab", "c", "cabab", "zab", "bz"]
+    got = models.word_costs(pa.array(words))[0][:, 0]
+    assert np.allclose(got, [plain_cost(text.split(), x, 3, 0.75, 1000) for x in words])
 
 
 def test_viterbi_finds_the_best_labelling():
