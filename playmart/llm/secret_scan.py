@@ -6,8 +6,8 @@ characters: up to the closing quote, or without quotes up to white space. It is
 taken with the text around it. The forest sees its length, the transitions
 between kinds of characters, how much of it common words cover, the path (the
 document's source) and the neighbouring words. It is trained from labelled
-findings. Where none are given, the clear cases among the candidates label
-themselves and keep that label: a password, or a value of mixed characters
+findings, and judges every candidate. Where none are given, it learns from the clear
+cases among the candidates: a password, or a value of mixed characters
 assigned to a credential's name, is a secret; variables and stand-ins there are
 not, nor are plain words and plain numbers elsewhere.
 
@@ -56,7 +56,7 @@ STAND_IN = (
 MIXED = r"[^\p{L}\p{M}\s'’.,_\-]"
 FEATURES = [
     "length", "digits", "upper", "lower", "letter_digit", "case_changes", "distinct_share", "hex", "covered",
-    "path_share", "assigned", "credential", "quoted", "word_before",
+    "path_share", "assigned", "credential", "quoted", "word_before", "password", "mixed", "stand_in",
 ]
 
 
@@ -110,17 +110,20 @@ def with_features(found: DataFrame, common: Column) -> DataFrame:
         before.rlike(CREDENTIAL).cast("double").alias("credential"),
         before.rlike(QUOTED).cast("double").alias("quoted"),
         before.rlike(r"\p{L}{2,}[^\p{L}]{0,3}$").cast("double").alias("word_before"),
+        before.rlike(rf"(?i){PASSWORD}{ASSIGNS}{QUOTE}?$").cast("double").alias("password"),
+        value.rlike(MIXED).cast("double").alias("mixed"),
+        value.rlike(STAND_IN).cast("double").alias("stand_in"),
     )
 
 
 def clear_label() -> Column:
     """1 or 0 for candidates whose label is plain from their form and place, NULL for others."""
     value, before, named = F.col("value"), F.col("before"), F.col("credential") == 1
-    mixed = value.rlike(MIXED)
-    password = before.rlike(rf"(?i){PASSWORD}{ASSIGNS}{QUOTE}?$") & (mixed | before.rlike(f"{QUOTE}$"))
+    mixed = F.col("mixed") == 1
+    password = (F.col("password") == 1) & (mixed | before.rlike(f"{QUOTE}$"))
     plain = (F.col("digits") == 0) | (F.col("digits") == 1)
     return (
-        F.when(named & value.rlike(STAND_IN), 0.0)
+        F.when(named & (F.col("stand_in") == 1), 0.0)
         .when(named & (password | (mixed & value.rlike(r"\p{L}"))), 1.0)
         .when(~named & plain, 0.0)
     )
@@ -191,8 +194,6 @@ def _judged(spark: SparkSession, places: DataFrame, labelled: DataFrame | None =
     else:
         scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).drop("probability"))
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    if labelled is None:
-        scored = scored.withColumn("probability", F.coalesce(clear_label(), "probability"))
     return scored.select("id", "text_key", "path", "value", "probability", (F.col("probability") >= threshold).alias("secret"))
 
 
