@@ -13,12 +13,13 @@ would copy all of them into it and compute every value many times.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.functions.rows import computed_once
 from playmart.functions.text import blanks_as_null
 from playmart.specs import Column as SpecColumn
 from playmart.specs import TableSpec
@@ -71,14 +72,6 @@ def typed_value(clean: Column, raw_type: T.DataType, target: T.DataType) -> Colu
     return clean.try_cast(target)
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """``df`` with each column computed once per row, whatever filters follow.
-
-    A row goes through a one-element array, which no filter on its fields can cross.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
-
-
 def typed_values(df: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
     """``keep``, and for each column of the spec its cleaned text ``_c_<name>`` and its typed value.
 
@@ -181,3 +174,14 @@ def split_not_null(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFr
     for c in columns:
         cond = cond & F.col(c).isNotNull()
     return df.where(cond), check_not_null(df, columns)
+
+
+def equal_to_underscored(columns: list[str]) -> Column:
+    """Each column equals the one named ``_<name>``; NULLs are equal."""
+    return reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+
+
+def without(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` that agree with none of the ``others`` in the columns; NULLs are equal."""
+    others = others.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    return rows.join(others, equal_to_underscored(columns), "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions.time import epoch_ms_to_timestamp
 from playmart.operators.identity import assign_identity
 from playmart.operators.quality import coerce_and_check, coerce_valid, failed, passed, rule_names
-from playmart.sources.event_log import LINE_KEY, apply_field_mapping, distinct_lines, mapped_value
+from playmart.sources.event_log import LINE_KEY, apply_field_mapping, distinct_lines, mapped_value, parse_log_lines
 from playmart.sources.song_files import parse_lines, scan_song_files, SONG_KEYS, field_text
 from playmart.specs import EVENT_TARGETS, STAGING_EVENTS, STAGING_SONGS
 
@@ -39,6 +39,14 @@ def check_events(listen_events: DataFrame, paths: list[str]) -> DataFrame:
     return coerce_and_check(apply_field_mapping(lines, paths, [*LINE_KEY, "_line"]), STAGING_EVENTS, LINE_KEY, describe="_line")
 
 
+def check_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """``check_events`` for lines of JSON text, with ``log_file`` and ``line_no``; others than objects have a 'parse' violation."""
+    parsed = parse_log_lines(lines, paths)
+    checked = coerce_and_check(apply_field_mapping(parsed, paths, [*LINE_KEY, "is_object", "_line"]), STAGING_EVENTS, [*LINE_KEY, "is_object", "_line"])
+    checked = parse_violations(checked)
+    return checked.withColumn("content", F.when(F.size("violations") > 0, F.col("_line"))).drop("is_object", "_line")
+
+
 def admitted_events(checked_events: DataFrame) -> DataFrame:
     """Log lines that pass every staging rule, with their position (no id)."""
     return passed(checked_events).drop("content")
@@ -93,18 +101,17 @@ def check_songs(lines: DataFrame) -> DataFrame:
         *[field_text(k).alias(k) for k in SONG_KEYS],
     )
     checked = coerce_and_check(raw, STAGING_SONGS, SONG_LINE_KEY + ["is_object", "_line"])
-    parse_fail = F.array(
-        F.struct(
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit("parse").alias("rule"),
-            F.col("_line").alias("raw_value"),
-            F.lit(None).cast("int").alias("n_bytes"),
-            F.lit(None).cast("int").alias("max_bytes"),
-        )
-    )
-    return checked.withColumn(
-        "violations", F.when(F.col("is_object"), F.col("violations")).otherwise(parse_fail.cast(checked.schema["violations"].dataType))
-    )
+    return parse_violations(checked)
+
+
+def parse_violations(checked: DataFrame) -> DataFrame:
+    """Lines that are no JSON object (``is_object``) carry a single violation, with the line itself."""
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("int")
+    names = ("column_name", "rule", "raw_value", "n_bytes", "max_bytes")
+    values = (text, F.lit("parse"), F.col("_line"), number, number)
+    failure = F.array(F.struct(*[x.alias(name) for name, x in zip(names, values)]))
+    kind = checked.schema["violations"].dataType
+    return checked.withColumn("violations", F.when(F.col("is_object"), F.col("violations")).otherwise(failure.cast(kind)))
 
 
 def staged_songs(checked_songs: DataFrame) -> DataFrame:

@@ -21,8 +21,11 @@ from playmart.specs import ARTISTS, SONGPLAYS, SONGPLAY_ORDER, SONGS, TIME, USER
 
 @dataclass(frozen=True)
 class Split:
+    """Rows for a table, rows set aside, and all of them as they came, where a caller counts them."""
+
     kept: DataFrame
     rejected: DataFrame
+    given: DataFrame | None = None
 
 
 def split_rows(rows: DataFrame, spec: TableSpec) -> Split:

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.session import materialize
 from playmart.specs import ALL_TABLES, TableSpec
 
 # Number of buckets for the fact table (hash of the distribution key), unless the warehouse sets another.
@@ -76,6 +77,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name)).drop(RUN)
 
+    def read_with_runs(self, name: str) -> DataFrame:
+        """All rows, with the run that wrote each."""
+        return self.spark.table(self.qualified(name))
+
     def read_run(self, name: str, run_id: str) -> DataFrame:
         """The rows that one run wrote."""
         return self.spark.table(self.qualified(name)).where(F.col(RUN) == F.lit(run_id)).drop(RUN)
@@ -106,6 +111,15 @@ class Warehouse:
     def quarantined(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/_quarantine/{name}")
 
+    def clean_quarantine(self, name: str, listeners: DataFrame, user_id: Column) -> None:
+        """Remove the rows of some listeners from what was kept out of a table."""
+        rejected = self.quarantined(name)
+        named = rejected.withColumn("_user", user_id)
+        runs = [x[RUN] for x in named.join(listeners, named["_user"] == listeners["user_id"], "left_semi").select(RUN).distinct().collect()]
+        for run in runs:
+            left = named.where(F.col(RUN) == run).join(listeners, named["_user"] == listeners["user_id"], "left_anti").drop("_user", RUN)
+            self.quarantine(materialize(left, f"rejected-{name}"), name, run)
+
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
@@ -113,10 +127,6 @@ class Warehouse:
         """Refresh table and column statistics for the optimizer."""
         self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
-    def column_stats(self, name: str, column: str) -> dict:
-        rows = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} `{column}`").collect()
-        return {r["info_name"]: r["info_value"] for r in rows}
-
 
 def write_even_files(df: DataFrame, path: str, n: int, id_col: str = "id") -> None:
     """Write exactly ``n`` Parquet files whose row counts differ by at most one.
@@ -147,13 +157,3 @@ def write_bucketed(df: DataFrame, table: str, key: str, n: int, sort_keys: list[
         .sortBy(*sort_keys)
         .saveAsTable(table)
     )
-
-
-def table_statistics(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """Refresh column statistics and return num_nulls, min and max per column."""
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(f'`{c}`' for c in columns)}")
-    rows = []
-    for c in columns:
-        info = {r["info_name"]: r["info_value"] for r in spark.sql(f"DESCRIBE EXTENDED {table} `{c}`").collect()}
-        rows.append((c, info.get("num_nulls"), info.get("min"), info.get("max")))
-    return spark.createDataFrame(rows, "column string, num_nulls string, min string, max string")

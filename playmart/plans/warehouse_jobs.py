@@ -46,6 +46,17 @@ def load_staging_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load_staging(spark, Load(spark, source_dir), STAGING_SONGS)
 
 
+def write_tables_with_rejects(spark: SparkSession, source_dir: str, on_violation: str = "quarantine") -> DataFrame:
+    """Fill every table once under its rules; account for each row as stored or set aside, with the columns that broke a rule.
+
+    With ``fail``, the first table with a row that breaks a rule raises and stays as it was.
+    """
+    written: list[etl.Written] = []
+    etl.run_etl(spark, source_dir, new_warehouse(spark), on_violation=on_violation, written=written)
+    rows = [(x.table, x.n_input, x.n_stored, x.n_rejected, x.broken_columns) for x in written]
+    return spark.createDataFrame(rows, "table_name string, n_input long, n_stored long, n_rejected long, broken_columns array<string>")
+
+
 def column_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store staging_events with refreshed statistics; report NULLs, min and max of integer columns."""
     stored = load_staging_events(spark, source_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.functions.rows import computed_once
 from playmart.specs import EVENT_TARGETS
 
 LINE_KEY = ["log_file", "line_no"]
@@ -61,9 +62,18 @@ def read_field_mapping(maps: DataFrame, map_name: str) -> list[str]:
     return [r["json_path"] for r in rows]
 
 
-def mapping_names(maps: DataFrame) -> DataFrame:
-    """Path count per mapping name."""
-    return maps.groupBy("map_name").agg(F.countDistinct("position").alias("n_paths"))
+def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """``lines`` (log_file, line_no, line) with a text column for each mapped key, ``is_object``, and the line as ``_line``.
+
+    Numbers keep their spelling, so quoted and plain ones are alike. Other keys are not read.
+    """
+    keys = dict.fromkeys(json_path_key(x) for x in paths)
+    broken = "_broken"
+    schema = T.StructType([T.StructField(x, T.StringType()) for x in [*keys, broken]])
+    parsed = F.from_json("line", schema, {"columnNameOfCorruptRecord": broken})
+    found = computed_once(lines.select(*LINE_KEY, F.col("line").alias("_line"), parsed.alias("_parsed")))
+    is_object = F.col("_line").rlike(r"^\s*\{") & F.col(f"_parsed.{broken}").isNull()
+    return found.select(*LINE_KEY, "_line", F.coalesce(is_object, F.lit(False)).alias("is_object"), *[F.col("_parsed")[x].alias(x) for x in keys])
 
 
 def distinct_lines(events: DataFrame) -> DataFrame:
