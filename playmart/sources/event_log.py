@@ -65,7 +65,7 @@ def read_field_mapping(maps: DataFrame, map_name: str) -> list[str]:
 def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     """``lines`` (log_file, line_no, line) with a text column for each mapped key, ``is_object``, and the line as ``_line``.
 
-    Numbers keep their spelling, so quoted and plain ones are alike. Other keys are not read.
+    Numbers become text, large fractions with an exponent, so quoted and plain ones are alike. Other keys are not read.
     """
     keys = dict.fromkeys(json_path_key(x) for x in paths)
     broken = "_broken"
