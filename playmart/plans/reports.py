@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import calendar_parts, epoch_ms_to_date
+from playmart.operators.similar_text import closest_texts
 from playmart.plans.base import Load
+from playmart.session import materialize
 
 
 def with_calendar(songplays: DataFrame) -> DataFrame:
@@ -277,6 +279,18 @@ def unmatched_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("song", "n_plays", "n_listeners", F.col("lt").isNotNull().alias("case_match"))
 
 
+def suggest_titles_for_unmatched_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue titles that a played title without a song record was probably meant to be.
+
+    Upper and lower case are equal. Of the titles within reach of a few typing errors, the closest are listed.
+    """
+    played = materialize(unmatched_plays(spark, source_dir).where("song is not null").select("song", "n_plays", F.lower("song").alias("wanted")), "unmatched-titles")
+    titles = Load(spark, source_dir).songs_staged.where("title is not null").select("title", F.lower("title").alias("known")).distinct()
+    titles = materialize(titles, "catalogue-titles")
+    found = closest_texts(played.select("wanted"), titles.select("known"))
+    return played.join(found, "wanted").join(titles, "known").select("song", "title", "distance", "n_plays")
+
+
 def title_match_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Played titles held by two or more song records."""
     load = Load(spark, source_dir)
