@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import calendar_parts, epoch_ms_to_date
+from playmart.operators import star
 from playmart.operators.similar_text import closest_texts
 from playmart.plans.base import Load
 from playmart.session import materialize
@@ -16,6 +17,11 @@ def with_calendar(songplays: DataFrame) -> DataFrame:
     return songplays.select("*", *[part.alias(name) for name, part in calendar_parts(F.col("start_time")).items()])
 
 
+def row_count(fact: DataFrame) -> Column:
+    """Number of the fact's rows in a group; rows that stand for several say so in ``n_rows``."""
+    return F.sum("n_rows") if "n_rows" in fact.columns else F.count(F.lit(1))
+
+
 def plays_by_day_report(songplays: DataFrame) -> DataFrame:
     """Fact rows per calendar day (unmatched plays included), busiest first."""
     return (
@@ -77,7 +83,7 @@ def play_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fact_with_time(load: Load) -> DataFrame:
-    return with_calendar(load.fact_tuples())
+    return with_calendar(load.fact.counted())
 
 
 def top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,7 +124,7 @@ def top_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plays_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = _fact_with_time(Load(spark, source_dir))
-    per_hour = joined.groupBy("hour").agg(F.count(F.lit(1)).alias("count_song"))
+    per_hour = joined.groupBy("hour").agg(F.sum("n_rows").alias("count_song"))
     total = F.sum("count_song").over(Window.partitionBy())
     return per_hour.select("hour", "count_song", (F.col("count_song") / total).cast("double").alias("share"))
 
@@ -126,7 +132,7 @@ def plays_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 def plays_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = _fact_with_time(Load(spark, source_dir))
     return joined.groupBy("weekday").agg(
-        F.count(F.lit(1)).alias("count_song"),
+        F.sum("n_rows").alias("count_song"),
         F.countDistinct("user_id").alias("n_listeners"),
         F.countDistinct(F.to_date("start_time")).alias("n_days"),
     )
@@ -161,7 +167,7 @@ def weekly_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = _fact_with_time(Load(spark, source_dir))
     d = F.to_date("start_time")
     return joined.groupBy("year", "week").agg(
-        F.count(F.lit(1)).alias("count_song"),
+        F.sum("n_rows").alias("count_song"),
         F.countDistinct("user_id").alias("n_listeners"),
         F.min(d).alias("first_day"),
         F.max(d).alias("last_day"),
@@ -182,7 +188,7 @@ def plays_by_release_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_weekday_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per (weekday, hour) and the average per calendar day of that weekday."""
     joined = _fact_with_time(Load(spark, source_dir))
-    cells = joined.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("count_song"))
+    cells = joined.groupBy("weekday", "hour").agg(F.sum("n_rows").alias("count_song"))
     days = joined.groupBy("weekday").agg(F.countDistinct(F.to_date("start_time")).alias("n_days"))
     out = cells.join(days, "weekday")
     return out.select(
