@@ -27,7 +27,7 @@ def plays_by_day_report(songplays: DataFrame) -> DataFrame:
     return (
         with_calendar(songplays)
         .groupBy("day", "month", "year")
-        .agg(F.count(F.lit(1)).alias("count_song"))
+        .agg(row_count(songplays).alias("count_song"))
         .orderBy(F.desc("count_song"), "year", "month", "day")
     )
 
@@ -69,7 +69,7 @@ def play_details_report(songplays, users, songs, artists, n: int = 200) -> DataF
 
 def plays_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     load = Load(spark, source_dir)
-    return plays_by_day_report(load.fact_tuples())
+    return plays_by_day_report(load.fact.counted())
 
 
 def top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
