@@ -148,9 +148,9 @@ def plays_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def plays_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = Load(spark, source_dir).fact_tuples()
+    fact = Load(spark, source_dir).fact.counted()
     return fact.groupBy("location").agg(
-        F.count(F.lit(1)).alias("count_song"), F.countDistinct("user_id").alias("n_listeners")
+        F.sum("n_rows").alias("count_song"), F.countDistinct("user_id").alias("n_listeners")
     )
 
 
