@@ -176,13 +176,17 @@ def weekly_plays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plays_by_release_year(spark: SparkSession, source_dir: str) -> DataFrame:
     load = Load(spark, source_dir)
-    fact = load.fact_tuples().where(F.col("song_id").isNotNull()).select("song_id", "user_id")
-    joined = fact.join(load.songs.kept.select("song_id", "year"), "song_id")
-    return joined.groupBy("year").agg(
-        F.count(F.lit(1)).alias("count_song"),
-        F.countDistinct("song_id").alias("n_songs"),
-        F.countDistinct("user_id").alias("n_listeners"),
-    )
+    songs = materialize(load.songs.kept.select("song_id", "year"), "song-years")
+    per_song = load.fact.rows_by_song().groupBy("song_id").agg(F.sum("n_rows").alias("n_rows"))
+    counts = per_song.join(songs, "song_id").groupBy("year").agg(F.sum("n_rows").alias("count_song"), F.countDistinct("song_id").alias("n_songs"))
+    # Each listener's years are gathered from those of the titles heard, which are far fewer than the songs.
+    titles = load.fact.songs.select("heard", F.explode("songs.song_id").alias("song_id"))
+    years = titles.join(songs, "song_id").select("heard", F.struct("year").alias("year")).groupBy("heard").agg(F.collect_set("year").alias("years"))
+    heard = load.fact.plays.where("user_id is not null").select("user_id", "heard").distinct().join(years, "heard")
+    each = heard.groupBy("user_id").agg(F.array_distinct(F.flatten(F.collect_set("years"))).alias("years")).select(F.inline("years"))
+    listeners = each.groupBy(F.col("year").alias("_year")).agg(F.count(F.lit(1)).alias("n"))
+    out = counts.join(listeners, F.col("year").eqNullSafe(F.col("_year")), "left")
+    return out.select("year", "count_song", "n_songs", F.coalesce("n", F.lit(0).cast("long")).alias("n_listeners"))
 
 
 def hourly_weekday_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
