@@ -89,9 +89,13 @@ def _fact_with_time(load: Load) -> DataFrame:
 def top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows and listeners per artist id, with the artist's known names."""
     load = Load(spark, source_dir)
-    fact = load.fact_tuples().where(F.col("artist_id").isNotNull())
-    per_artist = fact.groupBy("artist_id").agg(
-        F.count(F.lit(1)).alias("count_song"), F.countDistinct("user_id").alias("n_listeners")
+    # Listeners travel as one array for each title and artist, not as a row for each song of each play.
+    heard = load.fact.plays.groupBy("heard").agg(F.count(F.lit(1)).alias("n_rows"), F.collect_set("user_id").alias("listeners"))
+    by_title = heard.join(load.fact.songs, "heard").select("n_rows", "listeners", F.explode("songs.artist_id").alias("artist_id"))
+    by_title = by_title.where("artist_id is not null").groupBy("artist_id")
+    per_artist = by_title.agg(
+        F.sum("n_rows").alias("count_song"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("listeners")))).cast("long").alias("n_listeners"),
     )
     names = (
         load.artists.kept.where(F.col("name").isNotNull())
