@@ -113,14 +113,14 @@ def top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows, sessions, days and matched share per user (NULL user its own group)."""
-    fact = Load(spark, source_dir).fact_tuples()
+    fact = Load(spark, source_dir).fact.counted()
     return (
         fact.groupBy("user_id")
         .agg(
-            F.count(F.lit(1)).alias("count_song"),
+            F.sum("n_rows").alias("count_song"),
             F.countDistinct("session_id").alias("n_sessions"),
             F.countDistinct(F.to_date("start_time")).alias("n_days"),
-            (F.count("song_id") / F.count(F.lit(1))).cast("double").alias("matched_share"),
+            (F.sum("n_matched") / F.sum("n_rows")).cast("double").alias("matched_share"),
         )
         .orderBy(F.desc("count_song"), F.col("user_id").asc_nulls_first())
     )
