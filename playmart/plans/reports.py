@@ -39,7 +39,7 @@ def top_songs_report(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     one row per played song instead of one per play; a song_id held by several
     songs rows still counts once per row.
     """
-    per_song = songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+    per_song = songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(row_count(songplays).alias("n"))
     joined = per_song.join(songs.select("song_id", "title"), "song_id")
     return (
         joined.groupBy("song_id", "title")
@@ -74,7 +74,7 @@ def plays_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     load = Load(spark, source_dir)
-    return top_songs_report(load.fact_tuples(), load.songs.kept)
+    return top_songs_report(load.fact.rows_by_song(), load.songs.kept)
 
 
 def play_details(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,7 +218,7 @@ def top_songs_per_day(spark: SparkSession, source_dir: str, n: int = 10) -> Data
 def plays_by_artist_location(spark: SparkSession, source_dir: str) -> DataFrame:
     load = Load(spark, source_dir)
     per_artist = (
-        load.fact_tuples().where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
+        load.fact.rows_by_song().where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(F.sum("n_rows").alias("n"))
     )
     joined = per_artist.join(load.artists.kept, "artist_id")
     return joined.groupBy("location", "latitude", "longitude").agg(
