@@ -206,10 +206,9 @@ def hourly_weekday_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_songs_per_day(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Per date, every matched song whose play count ranks in the day's top ``n`` (ties kept)."""
-    fact = Load(spark, source_dir).fact_tuples().where(F.col("song_id").isNotNull())
-    per_day = fact.groupBy(F.to_date("start_time").alias("play_date"), "song_id").agg(
-        F.count(F.lit(1)).alias("count_song")
-    )
+    fact = Load(spark, source_dir).fact
+    days = star.MatchedPlays(fact.plays.withColumn("play_date", F.to_date("start_time")), fact.songs)
+    per_day = days.rows_by_song("play_date").groupBy("play_date", "song_id").agg(F.sum("n_rows").alias("count_song"))
     w = Window.partitionBy("play_date").orderBy(F.desc("count_song"))
     ranked = per_day.withColumn("rank", F.rank().over(w).cast("int"))
     return ranked.where(F.col("rank") <= n)
