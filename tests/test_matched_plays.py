@@ -8,7 +8,7 @@ from playmart.specs import SONGPLAY_ORDER, SONGPLAYS
 
 def plays_and_songs(spark):
     """Plays of several titles in one second, of a shared title, of an unknown one and of none."""
-    heard = [(1, "A"), (1, "B"), (1, "lost"), (1, "gone"), (2, "A"), (2, "A"), (3, None), (3, "lost"), (4, "B"), (5, None)]
+    heard = [(1, "A"), (1, "B"), (1, "lost"), (1, "gone"), (2, "A"), (2, "A"), (2, None), (3, None), (3, "lost"), (4, "B"), (5, None)]
     plays = spark.createDataFrame(heard, "second long, song string").select(
         (F.col("second") * 1000 + F.monotonically_increasing_id() % 7).alias("ts"), F.when(F.col("second") < 5, "free").alias("level"),
         F.lit(9).alias("sessionId"), F.lit("here").alias("location"), F.lit("player").alias("userAgent"), F.lit(1).alias("userId"),
