@@ -47,3 +47,14 @@ def test_counts_match_the_rows(spark):
     assert matched.counted().agg(F.sum("n_rows"), F.sum("n_matched")).first() == rows.agg(F.count("*"), F.count("song_id")).first()
     want = {(r.song_id, r.n) for r in rows.where("song_id is not null").groupBy("song_id").agg(F.count("*").alias("n")).collect()}
     assert {(r.song_id, r.n) for r in matched.rows_by_song().groupBy("song_id").agg(F.sum("n_rows").alias("n")).collect()} == want
+
+
+def test_records_of_a_title_meet_its_plays_after_the_last_exchange(spark):
+    plays = spark.createDataFrame([("f", 1, "A"), ("f", 2, "A"), ("f", 3, "lost"), ("f", 4, None)], "log_file string, line_no long, song string")
+    songs = spark.createDataFrame([("A", "s1", "a1"), ("A", "s1", "a1"), ("A", "s2", None), (None, "s3", "a3")], "title string, song_id string, artist_id string")
+    found = star.records_of_plays(plays, songs)
+    rows = sorted((r.line_no, r.song_id, r.artist_id, r.match_count) for r in found.where("song_id is not null").collect())
+    assert rows == [(n, *song, 3) for n in (1, 2) for song in (("s1", "a1"), ("s1", "a1"), ("s2", None))]
+    assert {(r.line_no, r.match_count) for r in found.where("song_id is null").collect()} == {(3, 0), (4, 0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange")
