@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.time import epoch_ms_to_date
-from playmart.plans.base import Load
+from playmart.plans import base
 from playmart.session import materialize
 
 # Pages counted as behaviour features (exact page names of the activity log).
@@ -34,6 +34,12 @@ CHURN_PAGE = "Cancellation Confirmation"
 SPAN_MS = 28 * 86_400_000
 
 
+class Load(base.Load):
+    """A load of the log with the columns that features and outcomes are made of."""
+
+    event_columns = ["userId", "sessionId", "ts", "page", "level", "length"]
+
+
 def _is_play() -> Column:
     return F.col("page") == F.lit("NextSong")
 

@@ -1,8 +1,11 @@
 """Listener models on a made-up log of eight weeks."""
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from playmart.plans import models
+from playmart.specs import EVENT_TARGETS
 
 DAY = 86_400_000
 START = 1_609_459_200_000
@@ -42,3 +45,12 @@ def test_a_log_without_cancellations_scores_all(spark, monkeypatch):
     monkeypatch.setattr(models, "Load", lambda *_: type("Log", (), {"admitted": log}))
     found = models.churn_risk_model(spark, "").collect()
     assert len(found) == 61 and all(r.score < 0.5 for r in found)
+
+
+def test_models_exchange_only_the_columns_they_learn_from(spark):
+    line = {c: "1" for c in EVENT_TARGETS} | {"log_file": "f", "line_no": 1}
+    load = models.Load(spark, "")
+    load.sources = SimpleNamespace(listen_events=spark.createDataFrame([line, line]).withColumn("line_no", F.col("line_no").cast("long")))
+    load.__dict__["field_paths"] = [f"$.{c}" for c in EVENT_TARGETS]
+    assert load.admitted.columns == ["log_file", "line_no", *models.Load.event_columns]
+    assert load.admitted.count() == 1
