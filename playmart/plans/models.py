@@ -91,7 +91,8 @@ def learn_outcome(events: DataFrame, concerned: Callable[[Column], Column], outc
     ``concerned`` tells, from which events are known at a time, whether a listener
     is one to score then. Listeners silent for four weeks are scored too.
     """
-    known = events.where(F.col("userId").isNotNull())
+    # Stored once, as three aggregations read it.
+    known = materialize(events.where(F.col("userId").isNotNull()), "known-events")
     # A single number: the time of the log's last event.
     end = known.agg(F.max("ts")).first()[0] or 0
     cut = end - SPAN_MS
