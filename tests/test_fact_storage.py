@@ -36,3 +36,10 @@ def test_a_bucketed_table_is_written_where_its_rows_are(spark, tmp_path):
     wh = Warehouse(spark, f"buckets_{uuid.uuid4().hex[:8]}", f"{tmp_path}/warehouse")
     write_bucketed(fact(spark), wh.qualified("songplays"), "user_id", 3, SORTED)
     check_buckets(spark.table(wh.qualified("songplays")), 3)
+
+
+def test_a_load_stores_the_fact_where_its_rows_are(spark, tmp_path):
+    wh = Warehouse(spark, f"buckets_{uuid.uuid4().hex[:8]}", f"{tmp_path}/warehouse", fact_buckets=3)
+    wh.create_tables([SONGPLAYS])
+    wh.write_run(fact(spark), SONGPLAYS, "run")
+    check_buckets(wh.read("songplays"), 3)
