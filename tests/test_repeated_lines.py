@@ -9,6 +9,7 @@ from playmart.plans import activity
 
 JOBS = [
     activity.sample_plays,
+    activity.approx_play_length_quantiles,
 ]
 
 
