@@ -10,6 +10,7 @@ from playmart.plans import activity
 JOBS = [
     activity.sample_plays,
     activity.approx_play_length_quantiles,
+    activity.approx_top_songs,
 ]
 
 
