@@ -11,6 +11,7 @@ JOBS = [
     activity.sample_plays,
     activity.approx_play_length_quantiles,
     activity.approx_top_songs,
+    activity.new_listeners_by_day,
 ]
 
 
