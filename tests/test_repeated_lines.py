@@ -5,13 +5,14 @@ import re
 import pytest
 
 from playmart.operators import staging
-from playmart.plans import activity
+from playmart.plans import activity, star_jobs
 
 JOBS = [
     activity.sample_plays,
     activity.approx_play_length_quantiles,
     activity.approx_top_songs,
     activity.new_listeners_by_day,
+    star_jobs.play_start_times,
 ]
 
 
