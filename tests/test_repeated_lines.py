@@ -13,6 +13,7 @@ JOBS = [
     activity.approx_top_songs,
     activity.new_listeners_by_day,
     star_jobs.play_start_times,
+    activity.error_events_by_day,
 ]
 
 
