@@ -5,7 +5,7 @@ import re
 import pytest
 
 from playmart.operators import staging
-from playmart.plans import activity, star_jobs
+from playmart.plans import activity, staging_jobs, star_jobs
 
 JOBS = [
     activity.sample_plays,
@@ -14,6 +14,7 @@ JOBS = [
     activity.new_listeners_by_day,
     star_jobs.play_start_times,
     activity.error_events_by_day,
+    staging_jobs.blank_text_to_null,
 ]
 
 
