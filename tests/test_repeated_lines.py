@@ -15,6 +15,7 @@ JOBS = [
     star_jobs.play_start_times,
     activity.error_events_by_day,
     staging_jobs.blank_text_to_null,
+    staging_jobs.map_event_fields,
 ]
 
 
