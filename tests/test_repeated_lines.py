@@ -5,7 +5,7 @@ import re
 import pytest
 
 from playmart.operators import staging
-from playmart.plans import activity, staging_jobs, star_jobs
+from playmart.plans import activity, funnels, staging_jobs, star_jobs
 
 JOBS = [
     activity.sample_plays,
@@ -16,6 +16,7 @@ JOBS = [
     activity.error_events_by_day,
     staging_jobs.blank_text_to_null,
     staging_jobs.map_event_fields,
+    funnels.upgrade_funnel,
 ]
 
 
