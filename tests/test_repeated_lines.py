@@ -17,6 +17,7 @@ JOBS = [
     staging_jobs.blank_text_to_null,
     staging_jobs.map_event_fields,
     funnels.upgrade_funnel,
+    activity.plays_by_session_length,
 ]
 
 
