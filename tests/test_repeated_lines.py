@@ -18,6 +18,7 @@ JOBS = [
     staging_jobs.map_event_fields,
     funnels.upgrade_funnel,
     activity.plays_by_session_length,
+    activity.page_activity_counts,
 ]
 
 
