@@ -361,6 +361,15 @@ def co_listened_artists(spark: SparkSession, source_dir: str, min_shared: int =
     )
 
 
+def different_plays(load: Load) -> DataFrame:
+    """Each play's listener, session, title, artist, length and second, once.
+
+    Hardly any plays are alike, so they are dealt out first: combining them before the exchange would only take memory.
+    """
+    plays = load.delivered_plays.select("userId", "sessionId", "song", "artist", "length", F.floor(F.col("ts") / 1000).alias("second"))
+    return plays.repartition(*plays.columns).distinct()
+
+
 def artist_payout_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each artist's share of a month's plays, every play credited to one song.
 
@@ -369,11 +378,10 @@ def artist_payout_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     meet the catalogue, so a popular or missing title is a few rows there.
     """
     load = Load(spark, source_dir)
-    second = F.floor(F.col("ts") / 1000).alias("second")
-    plays = load.delivered_plays.select("userId", "sessionId", "song", "artist", "length", second).distinct()
+    plays = different_plays(load)
     played = [F.lower("song").alias("song"), F.lower("artist").alias("artist"), "length"]
     month = F.trunc(epoch_ms_to_date(F.col("second") * 1000), "month").alias("month")
-    counted = plays.groupBy(*played, month).agg(F.count(F.lit(1)).alias("n"))
+    counted = materialize(plays.groupBy(*played, month).agg(F.count(F.lit(1)).alias("n")), "plays-by-month")
 
     wanted = counted.where("song is not null").select("song", "artist", "length").distinct()
     songs = load.songs_staged.select(F.lower("title").alias("title"), F.lower("artist_name").alias("by"), "duration", "song_id", "artist_id").distinct()

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from playmart.operators import staging
-from playmart.plans import activity, funnels, staging_jobs, star_jobs
+from playmart.plans import activity, funnels, reports, staging_jobs, star_jobs
+from playmart.plans.base import Load
 
 JOBS = [
     activity.sample_plays,
@@ -40,6 +41,10 @@ def test_lines_are_dealt_out_before_copies_are_dropped(spark, tiny, job):
     assert not combined_before_exchange(job(spark, tiny))
 
 
+def test_plays_are_dealt_out_before_equal_ones_are_dropped(spark, tiny):
+    assert not combined_before_exchange(reports.different_plays(Load(spark, tiny)))
+
+
 def test_a_line_delivered_twice_gets_one_id(spark):
     """The log lines are made up."""
     lines = [("a", 1, 5000), ("a", 2, 4000), ("a", 1, 5000), ("b", 1, 5500)]
