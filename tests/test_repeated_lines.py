@@ -50,3 +50,9 @@ def test_a_line_delivered_twice_gets_one_id(spark):
     lines = [("a", 1, 5000), ("a", 2, 4000), ("a", 1, 5000), ("b", 1, 5500)]
     found = staging.with_event_ids(spark.createDataFrame(lines, "log_file string, line_no long, ts long"), seed=3)
     assert sorted((r.id, r.log_file, r.line_no) for r in found.collect()) == [(3, "a", 2), (4, "a", 1), (5, "b", 1)]
+
+
+def test_only_columns_in_use_are_exchanged(spark, tiny):
+    plan = activity.sample_plays(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    exchanged = plan.split("Exchange hashpartitioning(log_file")[1].splitlines()[1]
+    assert "song#" in exchanged and "userAgent#" not in exchanged
