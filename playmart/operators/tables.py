@@ -13,12 +13,13 @@ that was interrupted can simply be repeated.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.session import materialize
+from playmart.session import materialize, new_run_dir
 from playmart.specs import ALL_TABLES, TableSpec
 
 # Number of buckets for the fact table (hash of the distribution key), unless the warehouse sets another.
@@ -131,9 +132,23 @@ def write_even_files(df: DataFrame, path: str, n: int, id_col: str = "id") -> No
     """Write exactly ``n`` Parquet files whose row counts differ by at most one.
 
     ``id_col`` numbers the rows without gaps, so dealing them out by its
-    remainder is even whatever partitions the rows come in.
+    remainder is even whatever partitions the rows come in. One task writes each
+    file. It gets its rows from files that are already encoded and compressed, a
+    fraction of what an exchange of the rows would bring it.
     """
-    df.repartitionById(n, F.pmod(F.col(id_col), F.lit(n)).cast("int")).write.mode("overwrite").parquet(path)
+    spark, parts = df.sparkSession, new_run_dir(df.sparkSession, "file-parts")
+    dealt = df.withColumn("_file", F.pmod(F.col(id_col), F.lit(n)).cast("int"))
+    dealt.write.partitionBy("_file").option("compression", "zstd").parquet(parts)
+    stored = spark.read.schema(dealt.schema).parquet(parts)
+    files = [stored.where(F.col("_file") == k).drop("_file").coalesce(1) for k in range(n)]
+    # A union of single partitions would otherwise be put together into one.
+    setting = "spark.sql.unionOutputPartitioning"
+    given = spark.conf.get(setting, "true")
+    spark.conf.set(setting, "false")
+    try:
+        reduce(DataFrame.unionAll, files).write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(setting, given)
 
 
 def write_sorted(df: DataFrame, path: str, keys: list[str]) -> None:
