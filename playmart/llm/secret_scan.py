@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.session import new_run_dir
+from playmart.session import new_run_dir, stored_model
 
 # Characters before a run that count as its neighbourhood.
 BEFORE = 40
@@ -141,7 +141,7 @@ def train(labelled: DataFrame, per_label: int = 5000, trees: int = 20, depth: in
     drawn = labelled.where(F.pmod(F.xxhash64("value", "id"), F.lit(1_000_003)) <= share * 1_000_003)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(drawn).select("features", "secret")
     forest = RandomForestClassifier(featuresCol="features", labelCol="secret", numTrees=trees, maxDepth=depth, seed=7)
-    return forest.fit(rows)
+    return stored_model(labelled.sparkSession, forest.fit(rows), "secret-model")
 
 
 def common_parts(found: DataFrame, most: int = 400) -> list[str]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.time import epoch_ms_to_date
 from playmart.plans import base
-from playmart.session import materialize
+from playmart.session import materialize, stored_model
 
 # Pages counted as behaviour features (exact page names of the activity log).
 FEATURE_PAGES = [
@@ -77,7 +77,7 @@ def train_and_score(past: DataFrame, current: DataFrame, features: list[str], se
     assembler = VectorAssembler(inputCols=features, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(training)
+    model = stored_model(data.sparkSession, Pipeline(stages=[assembler, scaler, lr]).fit(training), "listener-model")
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     held = model.transform(data.where("is_holdout"))
     auc = evaluator.evaluate(held) if held.select("label").distinct().count() == 2 else None

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playmart.plans import models
@@ -47,6 +48,15 @@ def test_a_log_without_cancellations_scores_all(spark, monkeypatch):
     assert len(found) == 61 and all(r.score < 0.5 for r in found)
 
 
+def test_scores_after_the_session_observed_a_table(spark, monkeypatch):
+    count = Observation()
+    spark.range(3).observe(count, F.count(F.lit(1)).alias("n")).collect()
+    assert count.get == {"n": 3}
+    log = events(spark)
+    monkeypatch.setattr(models, "Load", lambda *_: type("Log", (), {"admitted": log}))
+    assert len(models.churn_risk_model(spark, "").collect()) == 61
+
+
 def test_models_exchange_only_the_columns_they_learn_from(spark):
     line = {c: "1" for c in EVENT_TARGETS} | {"log_file": "f", "line_no": 1}
     load = models.Load(spark, "")
