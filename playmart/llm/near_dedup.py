@@ -98,17 +98,27 @@ def signatures(sets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys.view(np.int64), packed.view(np.int64)
 
 
+def sketch_bits(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The lowest bits of ``SKETCH`` minima of the texts' sets, none of which is empty, packed [text, byte].
+
+    Minima are packed a few at a time: all of them at once take 64 times the sketches' memory.
+    """
+    factors = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) | np.uint64(1)
+    packed = np.empty((len(starts) - 1, SKETCH // 8), np.uint8)
+    minima = np.empty((len(packed), 64), np.uint64)
+    for first in range(0, SKETCH, 64):
+        for k in range(64):
+            minima[:, k] = np.minimum.reduceat(sets * factors[first + k], starts[:-1])
+        packed[:, first // 8 : first // 8 + 8] = np.packbits((mix(minima) & np.uint64(1)).astype(bool), axis=1)
+    return packed
+
+
 def sketches(texts: DataFrame) -> DataFrame:
     """The lowest bits of many minima of each text's set, for rows (node, text)."""
-    factors = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets, starts = shingle_sets(batch["text"])
-            minima = np.empty((batch.num_rows, SKETCH), np.uint64)
-            for k, factor in enumerate(factors):
-                minima[:, k] = np.minimum.reduceat(sets * factor, starts[:-1])
-            bits = np.packbits((mix(minima) & np.uint64(1)).astype(bool), axis=1)
+            bits = sketch_bits(*shingle_sets(batch["text"]))
             yield pa.RecordBatch.from_arrays([batch["node"], pa.array(map(bytes, bits), pa.binary())], ["node", "sketch"])
 
     return texts.mapInArrow(run, "node string, sketch binary")

@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -168,6 +169,17 @@ def test_texts_that_share_an_identifier_are_told_apart(spark):
     assert len(left) == 3 and {texts[0], texts[2]} < set(left) and set(left) < set(texts)
 
 
+def test_sketches_take_little_memory():
+    n, size = 1000, 20
+    sets = near_dedup.mix(np.arange(n * size, dtype=np.uint64))
+    tracemalloc.start()
+    bits = near_dedup.sketch_bits(sets, np.arange(0, n * size + 1, size))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert bits.shape == (n, near_dedup.SKETCH // 8)
+    assert peak < 8 * bits.nbytes
+
+
 def test_estimated_similarity_follows_the_sets(spark):
     import pyarrow as pa
 
